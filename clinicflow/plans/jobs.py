@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clinicflow.operators import reports, views
+from clinicflow.operators import reports, slots, views
 from clinicflow.sources.tables import read_clinic, read_table
 
 
@@ -141,3 +141,52 @@ def run_consultation_details(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_bill_view(spark: SparkSession, folder: str) -> DataFrame:
     return views.bill_view(_clinic(spark, folder))
+
+
+# ------------------------------------------------------------------ slot search
+def run_normalize_session_times(spark: SparkSession, folder: str) -> DataFrame:
+    return slots.normalize_session_times(read_table(spark, folder, "availability"))
+
+
+def run_normalize_appointment_times(spark: SparkSession, folder: str) -> DataFrame:
+    return slots.normalize_appointment_times(read_table(spark, folder, "appointment"))
+
+
+def run_token_grid(spark: SparkSession, folder: str) -> DataFrame:
+    return slots.token_grid(read_table(spark, folder, "availability"))
+
+
+def run_expand_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    return slots.expand_sessions(_clinic(spark, folder))
+
+
+def run_used_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    return slots.used_tokens(read_table(spark, folder, "appointment"))
+
+
+def run_sessions_covering_time(spark: SparkSession, folder: str) -> DataFrame:
+    return slots.sessions_covering_time(read_table(spark, folder, "availability"))
+
+
+def run_first_free_slot(spark: SparkSession, folder: str) -> DataFrame:
+    return slots.first_free_slot(_clinic(spark, folder))
+
+
+def run_search_slots(spark: SparkSession, folder: str) -> DataFrame:
+    return slots.search_slots(_clinic(spark, folder))
+
+
+def run_page_slots(spark: SparkSession, folder: str) -> DataFrame:
+    return slots.page_slots(_clinic(spark, folder))
+
+
+def run_full_session_dates(spark: SparkSession, folder: str) -> DataFrame:
+    return slots.full_session_dates(_clinic(spark, folder))
+
+
+def run_token_gap_session_dates(spark: SparkSession, folder: str) -> DataFrame:
+    return slots.token_gap_session_dates(_clinic(spark, folder))
+
+
+def run_session_utilization(spark: SparkSession, folder: str) -> DataFrame:
+    return slots.session_utilization(_clinic(spark, folder))
