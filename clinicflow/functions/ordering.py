@@ -81,3 +81,28 @@ def number_rows(df: DataFrame, order: list[Column | str], base: DataFrame, prefi
     ranked = with_position(df, order, "__rank")
     return (ranked.withColumn(id_column, format_id(prefix, base.scalar() + F.col("__rank")))
             .drop("__rank"))
+
+
+def running_max_before(df: DataFrame, order: str, value: str, name: str,
+                       partitions: int | None = None) -> DataFrame:
+    """Add ``name``: the largest ``value`` over all rows that come strictly before each
+    row in ``order`` (NULL for the first row).
+
+    Rows are range-partitioned on ``order`` (checkpointed once); each partition's own
+    maximum feeds an exclusive running maximum over partitions (one row per
+    partition), and a running window inside each partition finishes the scan.
+    """
+    from clinicflow.session import checkpoint_root
+
+    checkpoint_root(df.sparkSession)
+    n = _partitions(df, partitions)
+    tagged = (df.repartitionByRange(n, order).withColumn(_PID, F.spark_partition_id())
+              .checkpoint(eager=True))
+    per_part = tagged.groupBy(_PID).agg(F.max(value).alias("__pmax"))
+    prior = per_part.select(_PID, F.max("__pmax").over(Window.orderBy(_PID).rowsBetween(
+        Window.unboundedPreceding, -1)).alias("__prior_parts"))
+    inside = F.max(value).over(Window.partitionBy(_PID).orderBy(order).rowsBetween(
+        Window.unboundedPreceding, -1))
+    return (tagged.join(F.broadcast(prior), _PID)
+            .withColumn(name, F.greatest(F.col("__prior_parts"), inside))
+            .drop(_PID, "__prior_parts"))

@@ -56,7 +56,7 @@ def parse_decimal(c: Column | str, scale: int = 2) -> Column:
 def parse_date(c: Column | str) -> Column:
     """Year-month-day with one- or two-digit month and day; anything else NULL."""
     t = col_of(c)
-    return F.when(t.rlike(DATE_RE), F.try_to_date(t, F.lit("yyyy-M-d")))
+    return F.when(t.rlike(DATE_RE), F.try_to_date(t, "yyyy-M-d"))
 
 
 def is_digits(c: Column | str) -> Column:

@@ -140,24 +140,25 @@ def sessions_covering_time(availability: DataFrame, minutes: int = 30) -> DataFr
 
 
 def first_free(used: Column, preferred: Column | None = None) -> Column:
-    """Lowest free token of a dated session, or NULL. Needs columns ``s``, ``e2``, ``step``,
-    ``max_patients`` and the session-date's sorted ``tokens`` array (may be NULL)."""
+    """Lowest free token of a dated session, or NULL.
+
+    Needs columns ``s``, ``e2``, ``step``, ``max_patients`` and the session-date's
+    sorted ``tokens`` array (may be NULL). ``preferred`` may be a NULL-able column:
+    NULL means no preferred time. The free token is found in one pass over the
+    sorted used tokens, so the work is bounded by the tokens in use, not by capacity.
+    """
     tokens = F.coalesce(F.col("tokens"), F.array().cast("array<int>"))
     n = F.col("max_patients")
     if preferred is None:
-        lowest = F.lit(1)
-        inside = F.lit(True)
-    else:
-        p2 = unwrap_time(preferred, F.col("s"))
-        inside = (F.col("s") <= p2) & (p2 < F.col("e2"))
-        # First token whose time is at or after the preferred time.
-        lowest = F.greatest(F.lit(1), (F.ceil((p2 - F.col("s")) / F.col("step")) + 1).cast("int"))
-    free = F.array_min(F.array_except(
-        F.when(lowest <= n, F.sequence(lowest, n)).otherwise(F.array().cast("array<int>")),
-        tokens))
-    ok = F.col("s").isNotNull() & F.col("e2").isNotNull() & (n > 0) & (used < n) & inside
-    if preferred is not None:
-        ok = ok & preferred.isNotNull()
+        preferred = F.lit(None).cast("int")
+    p2 = unwrap_time(preferred, F.col("s"))
+    inside = preferred.isNull() | ((F.col("s") <= p2) & (p2 < F.col("e2")))
+    # First token whose time is at or after the preferred time (token 1 without one).
+    lowest = F.when(preferred.isNull(), F.lit(1)).otherwise(F.greatest(
+        F.lit(1), (F.ceil((p2 - F.col("s")) / F.col("step")) + 1).cast("int")))
+    free = F.aggregate(tokens, lowest, lambda acc, x: F.when(x == acc, acc + 1).otherwise(acc))
+    ok = (F.col("s").isNotNull() & F.col("e2").isNotNull() & (n > 0) & (used < n) & inside
+          & (free <= n))
     return F.when(ok, free).cast("int")
 
 

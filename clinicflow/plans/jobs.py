@@ -8,7 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clinicflow.operators import reports, slots, views
+from clinicflow.operators import desk_lookups, reports, slots, views
+from clinicflow.sources import desk
 from clinicflow.sources.tables import read_clinic, read_table
 
 
@@ -190,3 +191,42 @@ def run_token_gap_session_dates(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_session_utilization(spark: SparkSession, folder: str) -> DataFrame:
     return slots.session_utilization(_clinic(spark, folder))
+
+
+# ------------------------------------------------------------------ desk log
+def run_dedupe_desk_log(spark: SparkSession, folder: str) -> DataFrame:
+    return desk.dedupe_desk_log(read_table(spark, folder, "desk_entry"))
+
+
+def run_validate_desk_entries(spark: SparkSession, folder: str) -> DataFrame:
+    return desk.validate_desk_entries(read_table(spark, folder, "desk_entry"))
+
+
+def run_resolve_patients(spark: SparkSession, folder: str) -> DataFrame:
+    c = _clinic(spark, folder)
+    return desk_lookups.resolve_patients(c.desk_entry, c)
+
+
+def run_find_doctors(spark: SparkSession, folder: str) -> DataFrame:
+    c = _clinic(spark, folder)
+    return desk_lookups.find_doctors(c.desk_entry, c)
+
+
+def run_resolve_appointments(spark: SparkSession, folder: str) -> DataFrame:
+    c = _clinic(spark, folder)
+    return desk_lookups.resolve_appointments(c.desk_entry, c)
+
+
+def run_recheck_slots(spark: SparkSession, folder: str) -> DataFrame:
+    c = _clinic(spark, folder)
+    return desk_lookups.recheck_slots(c.desk_entry, c)
+
+
+def run_schedule_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    c = _clinic(spark, folder)
+    return desk_lookups.schedule_conflicts(c.desk_entry, c)
+
+
+def run_batch_slot_search(spark: SparkSession, folder: str) -> DataFrame:
+    c = _clinic(spark, folder)
+    return desk_lookups.batch_slot_search(c.desk_entry, c)

@@ -35,7 +35,7 @@ def read_table(spark: SparkSession, folder: str, name: str, strict: bool = False
 
 
 class Clinic:
-    """The six clinic tables as DataFrames.
+    """The clinic tables (and the upload and desk logs) as DataFrames.
 
     Tables are read lazily on first use, so a job that needs two tables never
     lists the files of the other four. ``replace`` returns a new set with some
@@ -55,7 +55,7 @@ class Clinic:
         return self._tables[name]
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name.startswith("_") or name not in CLINIC_TABLES:
+        if name.startswith("_") or name not in SCHEMAS:
             raise AttributeError(name)
         return self.table(name)
 
