@@ -8,7 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clinicflow.operators import desk_lookups, reports, slots, views
+from clinicflow.operators import changes, desk_lookups, reports, slots, views
+from clinicflow.plans.publish import run_and_publish
 from clinicflow.sources import desk
 from clinicflow.sources.tables import read_clinic, read_table
 
@@ -230,3 +231,41 @@ def run_schedule_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 def run_batch_slot_search(spark: SparkSession, folder: str) -> DataFrame:
     c = _clinic(spark, folder)
     return desk_lookups.batch_slot_search(c.desk_entry, c)
+
+
+# ------------------------------------------------------------------ desk changes
+def run_process_bookings(spark: SparkSession, folder: str) -> DataFrame:
+    c = _clinic(spark, folder)
+    return run_and_publish(spark, changes.process_bookings(c.desk_entry, c), "process_bookings")
+
+
+def run_cancel_appointments(spark: SparkSession, folder: str) -> DataFrame:
+    c = _clinic(spark, folder)
+    return run_and_publish(spark, changes.cancel_appointments(c.desk_entry, c),
+                           "cancel_appointments")
+
+
+def run_process_payments(spark: SparkSession, folder: str) -> DataFrame:
+    c = _clinic(spark, folder)
+    return run_and_publish(spark, changes.process_payments(c.desk_entry, c), "process_payments")
+
+
+def run_process_bills(spark: SparkSession, folder: str) -> DataFrame:
+    c = _clinic(spark, folder)
+    return run_and_publish(spark, changes.process_bills(c.desk_entry, c), "process_bills")
+
+
+def run_process_consultations(spark: SparkSession, folder: str) -> DataFrame:
+    c = _clinic(spark, folder)
+    return run_and_publish(spark, changes.process_consultations(c.desk_entry, c),
+                           "process_consultations")
+
+
+def run_sync_appointment_status(spark: SparkSession, folder: str) -> DataFrame:
+    return run_and_publish(spark, changes.sync_appointment_status(_clinic(spark, folder)),
+                           "sync_appointment_status")
+
+
+def run_propagate_specialization(spark: SparkSession, folder: str) -> DataFrame:
+    return run_and_publish(spark, changes.propagate_specialization(_clinic(spark, folder)),
+                           "propagate_specialization")
