@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clinicflow.operators import changes, desk_lookups, reports, slots, views
+from clinicflow.operators import changes, desk_lookups, registry, reports, slots, views
 from clinicflow.plans.publish import run_and_publish
 from clinicflow.sources import desk
 from clinicflow.sources.tables import read_clinic, read_table
@@ -269,3 +269,18 @@ def run_sync_appointment_status(spark: SparkSession, folder: str) -> DataFrame:
 def run_propagate_specialization(spark: SparkSession, folder: str) -> DataFrame:
     return run_and_publish(spark, changes.propagate_specialization(_clinic(spark, folder)),
                            "propagate_specialization")
+
+
+def run_add_patients(spark: SparkSession, folder: str) -> DataFrame:
+    c = _clinic(spark, folder)
+    return run_and_publish(spark, registry.add_patients(c.desk_entry, c), "add_patients")
+
+
+def run_add_doctors(spark: SparkSession, folder: str) -> DataFrame:
+    c = _clinic(spark, folder)
+    return run_and_publish(spark, registry.add_doctors(c.desk_entry, c), "add_doctors")
+
+
+def run_add_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    c = _clinic(spark, folder)
+    return run_and_publish(spark, registry.add_sessions(c.desk_entry, c), "add_sessions")

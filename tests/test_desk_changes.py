@@ -212,3 +212,112 @@ def test_booked_rows_keep_keys_unique(spark, folder):
     assert both.select("appointment_id").distinct().count() == both.count()
     assert (both.select("availability_id", "appointment_date", "token_no").distinct().count()
             == both.count())
+
+
+def _phone_ok(v):
+    return v is not None and re.fullmatch(r"[6-9][0-9]{9}", v) is not None
+
+
+def _email_ok(v):
+    return re.fullmatch(r"[\w.-]+@[\w.-]+\.\w+", v) is not None
+
+
+def _int(v):
+    return int(v) if v is not None and re.fullmatch(r"-?[0-9]+", v) else None
+
+
+def replay_add_patients(folder):
+    patients = _rows(folder, "patient")
+    phones = {p["phone"] for p in patients}
+    nxt = _num([p["patient_id"] for p in patients], "P")
+    limits = {"patient_name": 100, "phone": 15, "email": 100, "address": 250, "city": 50,
+              "blood_group": 5, "emergency_contact": 15, "gender": 10}
+    out = {}
+    for e in _entries(folder, "add_patient"):
+        age = _int(e.get("age"))
+        if e.get("patient_name") is None:
+            res = "missing_name"
+        elif not _phone_ok(e.get("phone")):
+            res = "bad_phone"
+        elif e.get("age") is not None and (age is None or not 0 <= age <= 120):
+            res = "bad_age"
+        elif e.get("gender") is not None and e["gender"] not in ("Male", "Female", "Other"):
+            res = "bad_gender"
+        elif e.get("email") is not None and not _email_ok(e["email"]):
+            res = "bad_email"
+        elif e.get("emergency_contact") is not None and not _phone_ok(e["emergency_contact"]):
+            res = "bad_emergency_contact"
+        elif any(len(e.get(k) or "") > n for k, n in limits.items()):
+            res = "too_long"
+        elif e["phone"] in phones:
+            res = "duplicate_phone"
+        else:
+            res = "added"
+        if res == "added":
+            phones.add(e["phone"])
+            nxt += 1
+            out[e["seq"]] = (res, _fmt("P", nxt))
+        else:
+            out[e["seq"]] = (res, None)
+    return out
+
+
+def replay_add_sessions(folder):
+    doctors = {d["doctor_id"].upper(): d for d in _rows(folder, "doctor")}
+    sessions = _rows(folder, "availability")
+    rooms = {(s["day_name"], s["room_no"], s["start_time"], s["end_time"]) for s in sessions}
+    docs = {(s["day_name"], s["doctor_id"], s["start_time"], s["end_time"]) for s in sessions}
+    nxt = _num([s["availability_id"] for s in sessions], "AV")
+
+    def twelve(m):
+        return None if m is None else f"{(m // 60 + 11) % 12 + 1:02d}:{m % 60:02d} {'AM' if m < 720 else 'PM'}"
+
+    out = {}
+    for e in _entries(folder, "add_session"):
+        d = doctors.get((e.get("doctor_id") or "").upper()) if e.get("doctor_id") else None
+        st, en = twelve(_minutes(e.get("start_time"))), twelve(_minutes(e.get("end_time")))
+        cap = _int(e.get("max_patients"))
+        if d is None:
+            res = "unknown_doctor"
+        elif d["status"] != "Active":
+            res = "inactive_doctor"
+        elif e.get("day_name") not in DAYS:
+            res = "bad_day"
+        elif e.get("session_type") not in ("Morning", "Evening"):
+            res = "bad_type"
+        elif e.get("room_no") is None:
+            res = "missing_room"
+        elif st is None or en is None:
+            res = "bad_time"
+        elif cap is None or not 1 <= cap <= 999:
+            res = "bad_capacity"
+        elif (e["day_name"], e["room_no"], st, en) in rooms:
+            res = "room_clash"
+        elif (e["day_name"], d["doctor_id"], st, en) in docs:
+            res = "doctor_clash"
+        else:
+            res = "added"
+        if res == "added":
+            rooms.add((e["day_name"], e["room_no"], st, en))
+            docs.add((e["day_name"], d["doctor_id"], st, en))
+            nxt += 1
+            out[e["seq"]] = (res, _fmt("AV", nxt))
+        else:
+            out[e["seq"]] = (res, None)
+    return out
+
+
+def test_add_patients_match_one_by_one_replay(spark, folder):
+    from clinicflow.operators import registry
+    c = read_clinic(spark, folder)
+    got = {r.request_seq: (r.outcome, r.patient_id)
+           for r in registry.add_patients(c.desk_entry, c).outcome.collect()}
+    assert got == replay_add_patients(folder)
+
+
+def test_add_sessions_match_one_by_one_replay(spark, folder):
+    from clinicflow.operators import registry
+    c = read_clinic(spark, folder)
+    got = {r.request_seq: (r.outcome, r.availability_id)
+           for r in registry.add_sessions(c.desk_entry, c).outcome.collect()}
+    assert got == replay_add_sessions(folder)
