@@ -8,7 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clinicflow.operators import changes, desk_lookups, registry, reports, slots, views
+from clinicflow.operators import (changes, desk_lookups, registry, removals, reports, slots,
+                                  views)
 from clinicflow.plans.publish import run_and_publish
 from clinicflow.sources import desk
 from clinicflow.sources.tables import read_clinic, read_table
@@ -284,3 +285,33 @@ def run_add_doctors(spark: SparkSession, folder: str) -> DataFrame:
 def run_add_sessions(spark: SparkSession, folder: str) -> DataFrame:
     c = _clinic(spark, folder)
     return run_and_publish(spark, registry.add_sessions(c.desk_entry, c), "add_sessions")
+
+
+def run_deactivate_doctors(spark: SparkSession, folder: str) -> DataFrame:
+    c = _clinic(spark, folder)
+    return run_and_publish(spark, removals.deactivate_doctors(c.desk_entry, c), "deactivate_doctors")
+
+
+def run_deactivate_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    c = _clinic(spark, folder)
+    return run_and_publish(spark, removals.deactivate_sessions(c.desk_entry, c), "deactivate_sessions")
+
+
+def run_delete_doctors(spark: SparkSession, folder: str) -> DataFrame:
+    c = _clinic(spark, folder)
+    return run_and_publish(spark, removals.delete_doctors(c.desk_entry, c), "delete_doctors")
+
+
+def run_delete_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    c = _clinic(spark, folder)
+    return run_and_publish(spark, removals.delete_sessions(c.desk_entry, c), "delete_sessions")
+
+
+def run_delete_patients(spark: SparkSession, folder: str) -> DataFrame:
+    c = _clinic(spark, folder)
+    return run_and_publish(spark, removals.delete_patients(c.desk_entry, c), "delete_patients")
+
+
+def run_retire_or_delete(spark: SparkSession, folder: str) -> DataFrame:
+    c = _clinic(spark, folder)
+    return run_and_publish(spark, removals.retire_or_delete(c.desk_entry, c), "retire_or_delete")

@@ -321,3 +321,94 @@ def test_add_sessions_match_one_by_one_replay(spark, folder):
     got = {r.request_seq: (r.outcome, r.availability_id)
            for r in registry.add_sessions(c.desk_entry, c).outcome.collect()}
     assert got == replay_add_sessions(folder)
+
+
+def replay_delete_doctors(folder):
+    doctors = {d["doctor_id"] for d in _rows(folder, "doctor")}
+    sessions = {s["availability_id"]: s["doctor_id"] for s in _rows(folder, "availability")}
+    appts = {a["appointment_id"]: a for a in _rows(folder, "appointment")}
+    cons = {}
+    for x in _rows(folder, "consultation"):
+        cons.setdefault(x["appointment_id"], []).append(x["consultation_id"])
+    bills = {}
+    for x in _rows(folder, "billing"):
+        bills.setdefault(x["appointment_id"], []).append(x["bill_id"])
+    upper = {d.upper(): d for d in sorted(doctors, reverse=True)}
+    out = {}
+    for e in _entries(folder, "delete_doctor"):
+        d = upper.get((e.get("doctor_id") or "").upper()) if e.get("doctor_id") else None
+        if d is None or d not in doctors:
+            out[e["seq"]] = (None, "unknown_doctor", 0, 0, 0, 0)
+            continue
+        doctors.discard(d)
+        mine = {s for s, doc in sessions.items() if doc == d}
+        gone = [a for a, r in appts.items() if r["doctor_id"] == d or r["availability_id"] in mine]
+        nc = sum(len(cons.get(a, [])) for a in gone)
+        nb = sum(len(bills.get(a, [])) for a in gone)
+        for a in gone:
+            del appts[a]
+        for s in mine:
+            del sessions[s]
+        out[e["seq"]] = (d, "deleted", len(mine), len(gone), nc, nb)
+    return out
+
+
+def replay_retire_or_delete(folder):
+    doctors = {d["doctor_id"] for d in _rows(folder, "doctor")}
+    sessions = {s["availability_id"]: s["doctor_id"] for s in _rows(folder, "availability")}
+    appts = _rows(folder, "appointment")
+    up_d = {d.upper(): d for d in sorted(doctors, reverse=True)}
+    up_s = {s.upper(): s for s in sorted(sessions, reverse=True)}
+    es = [(e, "doctor") for e in _entries(folder, "delete_doctor")]
+    es += [(e, "session") for e in _entries(folder, "delete_session")]
+    out = {}
+    for e, kind in sorted(es, key=lambda x: x[0]["seq"]):
+        if kind == "doctor":
+            t = up_d.get((e.get("doctor_id") or "").upper()) if e.get("doctor_id") else None
+            alive = t is not None and t in doctors
+            linked = [a for a in appts if a["doctor_id"] == t or sessions_all.get(
+                a["availability_id"]) == t] if alive else []
+        else:
+            t = up_s.get((e.get("availability_id") or "").upper()) if e.get("availability_id") else None
+            alive = t is not None and t in sessions
+            linked = [a for a in appts if a["availability_id"] == t] if alive else []
+        if not alive:
+            out[e["seq"]] = (None, "unknown")
+            continue
+        if any(a["status"] in ("Booked", "Completed") for a in linked):
+            res = "deactivated"
+        elif linked:
+            res = "rejected"
+        else:
+            res = "deleted"
+            if kind == "doctor":
+                doctors.discard(t)
+                for s in [s for s, d in sessions.items() if d == t]:
+                    del sessions[s]
+            else:
+                del sessions[t]
+        out[e["seq"]] = (t, res)
+    return out
+
+
+sessions_all: dict = {}
+
+
+def test_delete_doctors_match_one_by_one_replay(spark, folder):
+    from clinicflow.operators import removals
+    c = read_clinic(spark, folder)
+    got = {r.request_seq: (r.doctor_id, r.outcome, r.sessions_deleted, r.appointments_deleted,
+                           r.consultations_deleted, r.bills_deleted)
+           for r in removals.delete_doctors(c.desk_entry, c).outcome.collect()}
+    assert got == replay_delete_doctors(folder)
+
+
+def test_retire_or_delete_match_one_by_one_replay(spark, folder):
+    from clinicflow.operators import removals
+    sessions_all.clear()
+    sessions_all.update({s["availability_id"]: s["doctor_id"]
+                         for s in _rows(folder, "availability")})
+    c = read_clinic(spark, folder)
+    got = {r.request_seq: (r.target_id, r.outcome)
+           for r in removals.retire_or_delete(c.desk_entry, c).outcome.collect()}
+    assert got == replay_retire_or_delete(folder)
