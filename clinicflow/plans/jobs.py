@@ -8,8 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clinicflow.operators import (changes, desk_lookups, registry, removals, reports, slots,
-                                  views)
+from clinicflow.operators import (audits, changes, desk_lookups, quality, registry, removals,
+                                  reports, slots, views)
 from clinicflow.plans.publish import run_and_publish
 from clinicflow.sources import desk
 from clinicflow.sources.tables import read_clinic, read_table
@@ -315,3 +315,45 @@ def run_delete_patients(spark: SparkSession, folder: str) -> DataFrame:
 def run_retire_or_delete(spark: SparkSession, folder: str) -> DataFrame:
     c = _clinic(spark, folder)
     return run_and_publish(spark, removals.retire_or_delete(c.desk_entry, c), "retire_or_delete")
+
+
+# ------------------------------------------------------------------ quality and audits
+def run_check_table_constraints(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_table_constraints(_clinic(spark, folder))
+
+
+def run_check_unique_keys(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_unique_keys(_clinic(spark, folder))
+
+
+def run_find_orphans(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.find_orphans(_clinic(spark, folder))
+
+
+def run_validate_contacts(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.validate_contacts(_clinic(spark, folder))
+
+
+def run_load_clinic_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    from clinicflow.plans.snapshot import load_clinic_snapshot
+    return load_clinic_snapshot(spark, folder)[1]
+
+
+def run_bill_arithmetic_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.bill_arithmetic_audit(_clinic(spark, folder))
+
+
+def run_status_consistency_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.status_consistency_audit(_clinic(spark, folder))
+
+
+def run_doctor_month_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.doctor_month_scorecard(_clinic(spark, folder))
+
+
+def run_approx_distinct_patients(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.approx_distinct_patients(_clinic(spark, folder))
+
+
+def run_booking_lead_time_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.booking_lead_time_quantiles(_clinic(spark, folder))

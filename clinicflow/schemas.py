@@ -99,24 +99,18 @@ REQUIRED = {
                 "test_charges", "gross_amount", "discount", "final_amount", "payment_status"],
 }
 
-# Maximum text lengths (characters) of the clinic schema.
+# Maximum text lengths (characters) checked by the clinic schema's length rules.
 LENGTHS = {
-    "doctor": {"doctor_id": 10, "doctor_name": 100, "doctor_licence_no": 30,
-               "specialization": 50, "phone": 15, "email": 100, "status": 20},
-    "patient": {"patient_id": 10, "patient_name": 100, "gender": 10, "phone": 15,
-                "email": 100, "address": 250, "city": 50, "blood_group": 5,
-                "emergency_contact": 15},
-    "availability": {"availability_id": 10, "day_name": 10, "session_type": 20,
-                     "room_no": 20, "start_time": 10, "end_time": 10, "doctor_id": 10,
-                     "specialization": 50, "status": 20},
-    "appointment": {"appointment_id": 10, "patient_id": 10, "doctor_id": 10,
-                    "availability_id": 10, "appointment_time": 10,
-                    "reason_for_visit": 250, "status": 20},
-    "consultation": {"consultation_id": 10, "appointment_id": 10, "symptoms": 500,
-                     "diagnosis": 500, "prescription": 1000, "doctor_notes": 1000,
-                     "consultation_status": 20},
-    "billing": {"bill_id": 10, "appointment_id": 10, "payment_status": 20,
-                "payment_method": 30},
+    "doctor": {"doctor_name": 100, "doctor_licence_no": 30, "specialization": 50,
+               "phone": 15, "email": 100, "status": 20},
+    "patient": {"patient_name": 100, "gender": 10, "phone": 15, "email": 100, "address": 250,
+                "city": 50, "blood_group": 5, "emergency_contact": 15},
+    "availability": {"day_name": 10, "session_type": 20, "room_no": 20, "start_time": 10,
+                     "end_time": 10, "specialization": 50},
+    "appointment": {"appointment_time": 10, "reason_for_visit": 250},
+    "consultation": {"symptoms": 500, "diagnosis": 500, "prescription": 1000,
+                     "doctor_notes": 1000},
+    "billing": {"payment_method": 30},
 }
 
 # Allowed values (case-sensitive) of the enumerated columns.
