@@ -8,8 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clinicflow.operators import (audits, changes, desk_lookups, quality, registry, removals,
-                                  reports, slots, views)
+from clinicflow.operators import (audits, changes, desk_lookups, imports, quality, registry,
+                                  removals, reports, slots, views)
+from clinicflow.sources import uploads
 from clinicflow.plans.publish import run_and_publish
 from clinicflow.sources import desk
 from clinicflow.sources.tables import read_clinic, read_table
@@ -357,3 +358,33 @@ def run_approx_distinct_patients(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_booking_lead_time_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return audits.booking_lead_time_quantiles(_clinic(spark, folder))
+
+
+# ------------------------------------------------------------------ upload files
+def run_parse_upload_files(spark: SparkSession, folder: str) -> DataFrame:
+    return uploads.parse_upload_files(read_table(spark, folder, "upload_file"))
+
+
+def run_detect_upload_format(spark: SparkSession, folder: str) -> DataFrame:
+    return uploads.detect_upload_format(read_table(spark, folder, "upload_file"))
+
+
+def run_clean_upload_records(spark: SparkSession, folder: str) -> DataFrame:
+    return imports.clean_upload_records(read_table(spark, folder, "upload_file"))
+
+
+def run_import_patient_files(spark: SparkSession, folder: str) -> DataFrame:
+    c = _clinic(spark, folder)
+    return run_and_publish(spark, imports.import_patient_files(c.upload_file, c),
+                           "import_patient_files")
+
+
+def run_import_doctor_files(spark: SparkSession, folder: str) -> DataFrame:
+    c = _clinic(spark, folder)
+    return run_and_publish(spark, imports.import_doctor_files(c.upload_file, c),
+                           "import_doctor_files")
+
+
+def run_resolve_unique_clashes(spark: SparkSession, folder: str) -> DataFrame:
+    c = _clinic(spark, folder)
+    return imports.resolve_unique_clashes(c.upload_file, c)
