@@ -8,8 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clinicflow.operators import (audits, changes, desk_lookups, imports, quality, registry,
-                                  removals, reports, slots, views)
+from clinicflow.operators import (audits, changes, desk_lookups, exports, imports, quality,
+                                  registry, removals, reports, slots, views)
+from clinicflow.session import new_run_dir
 from clinicflow.sources import uploads
 from clinicflow.plans.publish import run_and_publish
 from clinicflow.sources import desk
@@ -70,9 +71,8 @@ def run_next_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # ------------------------------------------------------------------ views
-def run_scan_appointments(spark: SparkSession, folder: str) -> DataFrame:
-    from clinicflow.operators.exports import scan_table
-    return scan_table(read_table(spark, folder, "appointment"), "appointment")
+def run_scan_table(spark: SparkSession, folder: str) -> DataFrame:
+    return exports.scan_table(read_table(spark, folder, "appointment"), "appointment")
 
 
 def run_list_doctors(spark: SparkSession, folder: str) -> DataFrame:
@@ -388,3 +388,33 @@ def run_import_doctor_files(spark: SparkSession, folder: str) -> DataFrame:
 def run_resolve_unique_clashes(spark: SparkSession, folder: str) -> DataFrame:
     c = _clinic(spark, folder)
     return imports.resolve_unique_clashes(c.upload_file, c)
+
+
+# ------------------------------------------------------------------ exports
+REVENUE_TITLE = "DOCTOR-WISE REVENUE REPORT"
+REVENUE_HEADERS = ["Doctor ID", "Doctor Name", "Specialization", "Bill Count", "Revenue"]
+
+
+def run_format_for_export(spark: SparkSession, folder: str) -> DataFrame:
+    return exports.format_for_export(read_table(spark, folder, "billing"))
+
+
+def run_export_patients(spark: SparkSession, folder: str, fmt: str = "csv") -> DataFrame:
+    target = f"{new_run_dir(spark, 'export_patients')}/patients.{fmt}"
+    return exports.export_table(read_table(spark, folder, "patient"), target, ["patient_id"])
+
+
+def run_export_doctors(spark: SparkSession, folder: str, fmt: str = "csv") -> DataFrame:
+    target = f"{new_run_dir(spark, 'export_doctors')}/doctors.{fmt}"
+    return exports.export_table(read_table(spark, folder, "doctor"), target, ["doctor_id"])
+
+
+def run_write_pipe_text(spark: SparkSession, folder: str) -> DataFrame:
+    lines = exports.pipe_text_lines(read_table(spark, folder, "patient"), ["patient_id"])
+    return exports.text_output(spark, lines, f"{new_run_dir(spark, 'pipe_text')}/patients.txt")
+
+
+def run_write_fixed_width(spark: SparkSession, folder: str) -> DataFrame:
+    report = reports.doctor_revenue(_clinic(spark, folder))
+    lines = exports.fixed_width_lines(report, REVENUE_TITLE, REVENUE_HEADERS)
+    return exports.text_output(spark, lines, f"{new_run_dir(spark, 'fixed_width')}/revenue.txt")
