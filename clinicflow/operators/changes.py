@@ -27,6 +27,7 @@ from clinicflow.operators import slots
 from clinicflow.operators.desk_lookups import match_id, resolve_appointment_values
 from clinicflow.operators.views import one_per_appointment
 from clinicflow.schemas import APPOINTMENT, BILLING, CONSULTATION, PAYMENT_METHODS
+from clinicflow.session import materialize
 from clinicflow.sources import desk as desk_log
 from clinicflow.sources.tables import Clinic
 
@@ -133,7 +134,8 @@ def process_bookings(desk: DataFrame, c: Clinic) -> Change:
                       >= F.col("max_patients"))
           .withColumn("static", F.when(F.col("__full"), "session_full")
                       .when(~F.col("__candidate"), "token_taken")))
-    decided = e.where(F.col("static").isNotNull()).unionByName(ok, allowMissingColumns=True)
+    decided = materialize(e.where(F.col("static").isNotNull())
+                          .unionByName(ok, allowMissingColumns=True))
     booked = decided.where(F.col("static").isNull())
     base = max_id_number(c.appointment, "appointment_id", "A")
     numbered = number_rows(booked, ["request_seq"], base, "A", "appointment_id")
@@ -164,9 +166,9 @@ def cancel_appointments(desk: DataFrame, c: Clinic) -> Change:
     e = match_id(e.withColumnRenamed("appointment_id", "__typed"), "__typed", c.appointment,
                  "appointment_id", "appointment_id")
     status = c.appointment.select("appointment_id", F.col("status").alias("__status"))
-    e = (e.join(status, "appointment_id", "left")
-         .withColumn("__n", F.row_number().over(
-             Window.partitionBy("appointment_id").orderBy("request_seq"))))
+    e = materialize(e.join(status, "appointment_id", "left")
+                    .withColumn("__n", F.row_number().over(
+                        Window.partitionBy("appointment_id").orderBy("request_seq"))))
     outcome = e.select(
         "request_seq", "appointment_id",
         F.when(F.col("appointment_id").isNull(), "unknown_appointment")
@@ -261,7 +263,7 @@ def process_bills(desk: DataFrame, c: Clinic) -> Change:
         ("bad_amount", F.col("__bad_amount")),
         ("bad_method", F.col("__bad_method")),
     ], "billed")
-    e = e.withColumn("outcome", outcome_col)
+    e = materialize(e.withColumn("outcome", outcome_col))
     gross = (F.col("__fee") + F.col("__medicine_charges") + F.col("__test_charges"))
     e = (e.withColumn("gross_amount", F.when(F.col("outcome") == "billed", gross)
                       .try_cast("decimal(12,2)"))
@@ -331,10 +333,10 @@ def process_consultations(desk: DataFrame, c: Clinic) -> Change:
         ("bad_follow_up", F.col("follow_up_date").isNotNull() & F.col("__follow").isNull()),
         ("bad_status", ~F.col("__status").isin("Completed", "Pending")),
     ], "saved")
-    e = e.withColumn("outcome", F.when(
+    e = materialize(e.withColumn("outcome", F.when(
         outcome_col == "saved",
         F.when(F.col("__stored_id").isNull() & ~F.col("__valid_before"), "inserted")
-        .otherwise("updated")).otherwise(outcome_col))
+        .otherwise("updated")).otherwise(outcome_col)))
     inserts = e.where(F.col("outcome") == "inserted")
     base = max_id_number(c.consultation, "consultation_id", "C")
     numbered = number_rows(inserts, ["request_seq"], base, "C", "new_id").select(

@@ -13,6 +13,7 @@ from clinicflow.functions.ordering import weekday_name
 from clinicflow.functions.text import is_digits, parse_date
 from clinicflow.functions.times import format_24, minutes_of
 from clinicflow.operators import slots
+from clinicflow.session import materialize
 from clinicflow.sources import desk as desk_log
 from clinicflow.sources.tables import Clinic
 
@@ -200,10 +201,17 @@ def _spec_match(session_spec: Column, text: Column) -> Column:
 
 
 def search_candidates(requests: DataFrame, c: Clinic) -> DataFrame:
-    """Every (request, dated session) of each request's range with the request's slot on it
-    (token and minute), against stored appointments only."""
-    # Spread the requests before each one fans out into its dates.
-    dates = (requests.repartition("request_seq")
+    """Every (request, dated session) of each request's range that offers a slot for the
+    request's preferred time, with the token and its minute, against stored
+    appointments only.
+
+    The slot of a session-date depends only on the preferred time, so it is computed
+    once per distinct (session, date, preferred time) and joined back to the requests.
+    """
+    n = int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Spread the requests (by number, so AQE keeps the spread) before each one fans out
+    # into its dates.
+    dates = (requests.repartition(n, "request_seq")
              .select("request_seq", "specialization", "pref",
                      F.explode(F.sequence("first", "last")).alias("slot_date")))
     dates = dates.withColumn("day_name", weekday_name("slot_date"))
@@ -212,26 +220,77 @@ def search_candidates(requests: DataFrame, c: Clinic) -> DataFrame:
                                                   F.col("specialization").alias("__spec"))
                 .join(slots.session_rules(c.availability).select("availability_id", "s", "e2",
                                                                  "step"), "availability_id"))
+    cand = (dates.join(sessions, "day_name")
+            .where(_spec_match(F.col("__spec"), F.col("specialization"))))
     # Only appointments inside the overall searched span count toward used tokens.
     lo = requests.agg(F.min("first")).scalar()
     hi = requests.agg(F.max("last")).scalar()
     appts = c.appointment.where(F.col("appointment_date").between(lo, hi))
     taken = slots.used_tokens(appts).withColumnRenamed("appointment_date", "slot_date")
-    cand = (dates.join(sessions, "day_name")
-            .where(_spec_match(F.col("__spec"), F.col("specialization")))
-            .join(taken.select("availability_id", "slot_date", "tokens", "used"),
-                  ["availability_id", "slot_date"], "left")
-            .withColumn("used", F.coalesce("used", F.lit(0)).cast("int")))
-    with_pref = cand.withColumn("token_no", slots.first_free(F.col("used"), F.col("pref")))
-    return (with_pref.where(F.col("token_no").isNotNull())
-            .withColumn("__m", slots.token_time(F.col("token_no"))))
+    # A NULL preferred time is its own class: key it as -1 (real minutes are >= 0).
+    cand = cand.withColumn("__pk", F.coalesce(F.col("pref"), F.lit(-1)))
+    keys = ["availability_id", "slot_date", "__pk"]
+    offers = (cand.select(*keys, "pref", "max_patients", "s", "e2", "step").dropDuplicates(keys)
+              .join(taken.select("availability_id", "slot_date", "tokens", "used"),
+                    ["availability_id", "slot_date"], "left")
+              .withColumn("used", F.coalesce("used", F.lit(0)).cast("int"))
+              .withColumn("token_no", slots.first_free(F.col("used"), F.col("pref")))
+              .where(F.col("token_no").isNotNull())
+              .withColumn("__m", slots.token_time(F.col("token_no")))
+              .select(*keys, "token_no", "__m"))
+    return cand.join(offers, keys).drop("__pk")
+
+
+FULL_RANGE = 1 << 20
 
 
 def batch_slot_search(desk: DataFrame, c: Clinic) -> DataFrame:
-    """Every desk search answered with the first page (five slots) of its search."""
-    cand = search_candidates(search_requests(desk), c)
-    w = Window.partitionBy("request_seq").orderBy(
-        "slot_date", F.pmod(F.col("__m"), F.lit(1440)), "room_no", "availability_id")
-    return (cand.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= slots.PAGE_SIZE)
-            .select("request_seq", F.col("rank").cast("int"), "slot_date", "availability_id",
-                    F.col("token_no").cast("int"), format_24(F.col("__m")).alias("time_24")))
+    """Every desk search answered with the first page (five slots) of its search.
+
+    Slots order by date first, so a search's first page almost always comes from its
+    first days. The searches are answered in two date windows: the first week of each
+    range (every weekly session once), then the rest of the range for the few searches
+    still short of five slots. The work stays proportional to the days actually needed
+    instead of every search's whole range.
+    """
+    page = slots.PAGE_SIZE
+    pending = materialize(search_requests(desk).withColumn("need", F.lit(page))
+                          .withColumn("lo", F.lit(0)))
+    found = None
+    # Sessions repeat weekly: a first window of one week meets every session once.
+    width = 7
+    while not pending.isEmpty():
+        window = pending.select(
+            "request_seq", "specialization", "pref", "need", "last",
+            F.date_add("first", F.col("lo")).alias("first"),
+            F.least(F.col("last"), F.date_add("first", F.least(
+                F.col("lo") + width - 1, F.datediff("last", "first")))).alias("__wlast"),
+            "lo").withColumnRenamed("last", "__last")
+        cand = search_candidates(window.drop("last").withColumnRenamed("__wlast", "last")
+                                 .select("request_seq", "first", "last", "specialization",
+                                         "pref"), c)
+        w = Window.partitionBy("request_seq").orderBy(
+            "slot_date", F.pmod(F.col("__m"), F.lit(1440)), "room_no", "availability_id")
+        ranked = (cand.withColumn("__r", F.row_number().over(w))
+                  .join(window.select("request_seq", "need"), "request_seq")
+                  .where(F.col("__r") <= F.col("need"))
+                  .select("request_seq", (F.lit(page) - F.col("need") + F.col("__r"))
+                          .cast("int").alias("rank"), "slot_date", "availability_id",
+                          F.col("token_no").cast("int"),
+                          format_24(F.col("__m")).alias("time_24")))
+        ranked = materialize(ranked)
+        found = ranked if found is None else found.unionByName(ranked)
+        got = ranked.groupBy("request_seq").agg(F.count(F.lit(1)).alias("__got"))
+        pending = materialize(
+            window.join(got, "request_seq", "left")
+            .select("request_seq", F.date_sub("first", F.col("lo")).alias("first"),
+                    F.col("__last").alias("last"), "specialization", "pref",
+                    (F.col("need") - F.coalesce("__got", F.lit(0))).alias("need"),
+                    (F.col("lo") + width).alias("lo"))
+            .where((F.col("need") > 0) & (F.date_add("first", F.col("lo")) <= F.col("last"))))
+        width = FULL_RANGE
+    if found is None:
+        return search_candidates(search_requests(desk), c).select(
+            "request_seq", F.lit(0).alias("rank"), "slot_date", "availability_id",
+            "token_no", F.lit(None).cast("string").alias("time_24")).limit(0)
+    return found

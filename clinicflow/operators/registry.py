@@ -19,6 +19,7 @@ from clinicflow.operators.changes import Change, _first_outcome, _rejects
 from clinicflow.operators.desk_lookups import match_id
 from clinicflow.operators.uniqueness import first_come
 from clinicflow.schemas import AVAILABILITY, DAYS, DOCTOR, GENDERS, PATIENT, SESSION_TYPES
+from clinicflow.session import materialize
 from clinicflow.sources import desk as desk_log
 from clinicflow.sources.tables import Clinic
 
@@ -34,6 +35,7 @@ def _finish(checked: DataFrame, keys: dict[str, tuple[str, DataFrame]], prefix:
             id_col: str, stored_ids: DataFrame, success: str = "added") -> tuple[DataFrame, DataFrame]:
     """Resolve unique keys first-come among rows with ``static`` NULL, then number the
     accepted ones. ``keys`` maps an outcome name to (key column, stored values)."""
+    checked = materialize(checked)
     cand = checked.where(F.col("static").isNull())
     names = [k for k, _ in keys.values()]
     resolved = first_come(cand, "request_seq", names, {k: s for k, s in keys.values()})
@@ -42,9 +44,9 @@ def _finish(checked: DataFrame, keys: dict[str, tuple[str, DataFrame]], prefix:
         dup = (F.when(F.col(f"clash_{k}"), outcome) if dup is None
                else dup.when(F.col(f"clash_{k}"), outcome))
     resolved = resolved.withColumn("static", F.when(~F.col("accepted"), dup))
-    decided = (checked.where(F.col("static").isNotNull())
-               .unionByName(resolved.drop("accepted", *[f"clash_{k}" for k in names]),
-                            allowMissingColumns=True))
+    decided = materialize(checked.where(F.col("static").isNotNull())
+                          .unionByName(resolved.drop("accepted", *[f"clash_{k}" for k in names]),
+                                       allowMissingColumns=True))
     good = decided.where(F.col("static").isNull())
     numbered = number_rows(good, ["request_seq"], max_id_number(stored_ids, id_col, prefix),
                            prefix, id_col)

@@ -144,8 +144,8 @@ def first_free(used: Column, preferred: Column | None = None) -> Column:
 
     Needs columns ``s``, ``e2``, ``step``, ``max_patients`` and the session-date's
     sorted ``tokens`` array (may be NULL). ``preferred`` may be a NULL-able column:
-    NULL means no preferred time. The free token is found in one pass over the
-    sorted used tokens, so the work is bounded by the tokens in use, not by capacity.
+    NULL means no preferred time. The work is bounded by the tokens in use, not by
+    the session's capacity.
     """
     tokens = F.coalesce(F.col("tokens"), F.array().cast("array<int>"))
     n = F.col("max_patients")
@@ -156,7 +156,9 @@ def first_free(used: Column, preferred: Column | None = None) -> Column:
     # First token whose time is at or after the preferred time (token 1 without one).
     lowest = F.when(preferred.isNull(), F.lit(1)).otherwise(F.greatest(
         F.lit(1), (F.ceil((p2 - F.col("s")) / F.col("step")) + 1).cast("int")))
-    free = F.aggregate(tokens, lowest, lambda acc, x: F.when(x == acc, acc + 1).otherwise(acc))
+    # Among lowest .. lowest + used at least one token is free; native set difference
+    # finds the smallest, with work bounded by the tokens in use.
+    free = F.array_min(F.array_except(F.sequence(lowest, lowest + F.size(tokens)), tokens))
     ok = (F.col("s").isNotNull() & F.col("e2").isNotNull() & (n > 0) & (used < n) & inside
           & (free <= n))
     return F.when(ok, free).cast("int")

@@ -22,7 +22,9 @@ from clinicflow.session import new_run_dir
 def publish(spark: SparkSession, change: Change, name: str) -> dict[str, str]:
     """Write every part of ``change`` under a new run folder; return the written paths."""
     run = new_run_dir(spark, name)
-    parts: dict[str, DataFrame] = {"outcome": change.outcome}
+    # Outcomes feed both the outcome table and the rejects: compute them once.
+    outcome = change.outcome.persist()
+    parts: dict[str, DataFrame] = {"outcome": outcome}
     parts.update({f"{t}_appended": df for t, df in change.appended.items()})
     parts.update(change.tables)
     if change.rejects is not None:
@@ -32,6 +34,7 @@ def publish(spark: SparkSession, change: Change, name: str) -> dict[str, str]:
         path = f"{run}/{part}"
         df.write.mode("errorifexists").parquet(path)
         paths[part] = path
+    outcome.unpersist()
     return paths
 
 

@@ -17,6 +17,7 @@ DEFAULT_CONF = {
     "spark.sql.ansi.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -70,3 +71,14 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     if "://" not in path:
         os.makedirs(path, exist_ok=True)
     return path
+
+
+def materialize(df):
+    """Compute ``df`` once into the shared checkpoint folder and continue from there.
+
+    Used where one intermediate result feeds several outputs: each output then reads
+    the checkpoint instead of recomputing the plan, and a lost executor cannot make
+    two outputs disagree.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
