@@ -8,8 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clinicflow.operators import (audits, changes, desk_lookups, exports, imports, quality,
-                                  registry, removals, reports, slots, views)
+from clinicflow.operators import (audits, changes, desk_lookups, exports, imports, patches,
+                                  quality, registry, removals, reports, slots, views)
 from clinicflow.session import new_run_dir
 from clinicflow.sources import uploads
 from clinicflow.plans.publish import run_and_publish
@@ -418,3 +418,28 @@ def run_write_fixed_width(spark: SparkSession, folder: str) -> DataFrame:
     report = reports.doctor_revenue(_clinic(spark, folder))
     lines = exports.fixed_width_lines(report, REVENUE_TITLE, REVENUE_HEADERS)
     return exports.text_output(spark, lines, f"{new_run_dir(spark, 'fixed_width')}/revenue.txt")
+
+
+def run_update_patients(spark: SparkSession, folder: str) -> DataFrame:
+    c = _clinic(spark, folder)
+    return run_and_publish(spark, patches.update_patients(c.desk_entry, c), "update_patients")
+
+
+def run_update_doctors(spark: SparkSession, folder: str) -> DataFrame:
+    c = _clinic(spark, folder)
+    return run_and_publish(spark, patches.update_doctors(c.desk_entry, c), "update_doctors")
+
+
+def run_update_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    c = _clinic(spark, folder)
+    return run_and_publish(spark, patches.update_sessions(c.desk_entry, c), "update_sessions")
+
+
+def run_update_appointments(spark: SparkSession, folder: str) -> DataFrame:
+    c = _clinic(spark, folder)
+    return run_and_publish(spark, patches.update_appointments(c.desk_entry, c), "update_appointments")
+
+
+def run_update_consultations(spark: SparkSession, folder: str) -> DataFrame:
+    c = _clinic(spark, folder)
+    return run_and_publish(spark, patches.update_consultations(c.desk_entry, c), "update_consultations")

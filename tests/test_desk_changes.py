@@ -412,3 +412,48 @@ def test_retire_or_delete_match_one_by_one_replay(spark, folder):
     got = {r.request_seq: (r.target_id, r.outcome)
            for r in removals.retire_or_delete(c.desk_entry, c).outcome.collect()}
     assert got == replay_retire_or_delete(folder)
+
+
+def replay_update_patients(folder):
+    patients = {p["patient_id"]: dict(p) for p in _rows(folder, "patient")}
+    upper = {k.upper(): k for k in sorted(patients, reverse=True)}
+    limits = {"patient_name": 100, "gender": 10, "phone": 15, "email": 100, "address": 250,
+              "city": 50, "blood_group": 5, "emergency_contact": 15}
+    counts: dict = {}
+    for e in _entries(folder, "update"):
+        if (e.get("entity") or "").upper() != "PATIENT":
+            continue
+        pid = upper.get((e.get("id") or "").upper()) if e.get("id") else None
+        f, v = e.get("field"), e.get("value")
+        if pid is None or f not in limits and f != "age":
+            continue
+        if v is None:
+            ok = f not in ("patient_name", "age", "phone")
+        elif f == "age":
+            ok = _int(v) is not None and 0 <= _int(v) <= 120
+        elif f == "gender":
+            ok = v in ("Male", "Female", "Other")
+        elif f in ("phone", "emergency_contact"):
+            ok = _phone_ok(v)
+        elif f == "email":
+            ok = _email_ok(v)
+        else:
+            ok = True
+        if ok and v is not None and f in limits and len(v) > limits[f]:
+            ok = False
+        if ok and f == "phone":
+            ok = not any(q["phone"] == v for k, q in patients.items() if k != pid)
+        if ok:
+            patients[pid][f] = _int(v) if f == "age" else v
+            counts[pid] = counts.get(pid, 0) + 1
+    return {k: (patients[k]["patient_name"], patients[k]["age"], patients[k]["gender"],
+                patients[k]["phone"], patients[k]["email"], patients[k]["city"], n)
+            for k, n in counts.items()}
+
+
+def test_update_patients_match_one_by_one_replay(spark, folder):
+    from clinicflow.operators import patches
+    c = read_clinic(spark, folder)
+    got = {r.patient_id: (r.patient_name, r.age, r.gender, r.phone, r.email, r.city, r.patches)
+           for r in patches.update_patients(c.desk_entry, c).outcome.collect()}
+    assert got == replay_update_patients(folder)
