@@ -443,3 +443,9 @@ def run_update_appointments(spark: SparkSession, folder: str) -> DataFrame:
 def run_update_consultations(spark: SparkSession, folder: str) -> DataFrame:
     c = _clinic(spark, folder)
     return run_and_publish(spark, patches.update_consultations(c.desk_entry, c), "update_consultations")
+
+
+# ------------------------------------------------------------------ whole-log replay
+def run_desk_log_replay(spark: SparkSession, folder: str) -> DataFrame:
+    from clinicflow.plans.replay import replay_desk_log
+    return replay_desk_log(spark, folder, new_run_dir(spark, "desk_log_replay"))
