@@ -449,3 +449,14 @@ def run_update_consultations(spark: SparkSession, folder: str) -> DataFrame:
 def run_desk_log_replay(spark: SparkSession, folder: str) -> DataFrame:
     from clinicflow.plans.replay import replay_desk_log
     return replay_desk_log(spark, folder, new_run_dir(spark, "desk_log_replay"))
+
+
+# ------------------------------------------------------------------ learned and fuzzy
+def run_cancellation_risk(spark: SparkSession, folder: str) -> DataFrame:
+    from clinicflow.operators.risk import cancellation_risk
+    return cancellation_risk(_clinic(spark, folder))
+
+
+def run_duplicate_patient_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    from clinicflow.operators.duplicates import duplicate_patient_candidates
+    return duplicate_patient_candidates(_clinic(spark, folder))
