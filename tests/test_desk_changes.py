@@ -457,3 +457,61 @@ def test_update_patients_match_one_by_one_replay(spark, folder):
     got = {r.patient_id: (r.patient_name, r.age, r.gender, r.phone, r.email, r.city, r.patches)
            for r in patches.update_patients(c.desk_entry, c).outcome.collect()}
     assert got == replay_update_patients(folder)
+
+
+def replay_consultations(folder):
+    appts = {a["appointment_id"]: dict(a) for a in _rows(folder, "appointment")}
+    cons = {}
+    for x in sorted(_rows(folder, "consultation"), key=lambda r: r["consultation_id"]):
+        cons.setdefault(x["appointment_id"], dict(x))
+    nxt = _num([x["consultation_id"] for x in _rows(folder, "consultation")], "C")
+    out = {}
+    for e in _entries(folder, "consult"):
+        doc = (e.get("doctor_id") or "").upper()
+        v = e.get("appointment")
+        live = [a for a in appts.values() if a["doctor_id"].upper() == doc
+                and a["status"].upper() != "CANCELLED"]
+        target = None
+        if v is not None and re.fullmatch(r"[0-9]+", v):
+            day = e["at"].date()
+            hits = [a for a in live if a["appointment_date"] == day and a["token_no"] == int(v)]
+            hits.sort(key=lambda a: (_minutes(a["appointment_time"]) is None,
+                                     _minutes(a["appointment_time"]) or 0, a["appointment_id"]))
+            target = hits[0]["appointment_id"] if hits else None
+        elif v is not None:
+            ids = sorted(a["appointment_id"] for a in live if a["appointment_id"].upper() == v.upper())
+            target = ids[0] if ids else None
+        status = e.get("consultation_status") or "Completed"
+        stored = cons.get(target)
+        if target is None:
+            res = "unknown_appointment"
+        elif stored is not None and stored["consultation_status"] == "Completed":
+            res = "already_completed"
+        elif e.get("symptoms") is None:
+            res = "missing_symptoms"
+        elif e.get("diagnosis") is None:
+            res = "missing_diagnosis"
+        elif e.get("follow_up_date") is not None and _date(e["follow_up_date"]) is None:
+            res = "bad_follow_up"
+        elif status not in ("Completed", "Pending"):
+            res = "bad_status"
+        else:
+            res = "updated" if stored is not None else "inserted"
+        if res in ("inserted", "updated"):
+            if stored is None:
+                nxt += 1
+                stored = {"consultation_id": _fmt("C", nxt)}
+                cons[target] = stored
+            stored["consultation_status"] = status
+            new = "Completed" if status == "Completed" else "Booked"
+            out[e["seq"]] = (res, target, stored["consultation_id"], new)
+        else:
+            out[e["seq"]] = (res, None, None, None)
+    return out
+
+
+def test_consultations_match_one_by_one_replay(spark, folder):
+    c = read_clinic(spark, folder)
+    got = {r.request_seq: (r.outcome, r.appointment_id, r.consultation_id, r.appointment_status)
+           for r in changes.process_consultations(c.desk_entry, c).outcome.collect()}
+    assert got == replay_consultations(folder)
