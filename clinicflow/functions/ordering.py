@@ -35,15 +35,13 @@ def with_position(df: DataFrame, order: list[Column | str], name: str = "positio
     ``order`` must be a total order (end it with a unique key) so the result
     is deterministic and survives task retries.
     """
-    from clinicflow.session import checkpoint_root
+    from clinicflow.session import materialize
 
-    checkpoint_root(df.sparkSession)
     n = _partitions(df, partitions)
-    tagged = (df.repartitionByRange(n, *order)
-              .sortWithinPartitions(*order)
-              .withColumn(_PID, F.spark_partition_id())
-              .withColumn(_MID, F.monotonically_increasing_id())
-              .checkpoint(eager=True))
+    tagged = materialize(df.repartitionByRange(n, *order)
+                         .sortWithinPartitions(*order)
+                         .withColumn(_PID, F.spark_partition_id())
+                         .withColumn(_MID, F.monotonically_increasing_id()))
     counts = tagged.groupBy(_PID).agg(F.count(F.lit(1)).alias(_CNT))
     # One row per partition: the offset table is bounded by the partition count.
     offsets = counts.select(
@@ -92,12 +90,11 @@ def running_max_before(df: DataFrame, order: str, value: str, name: str,
     maximum feeds an exclusive running maximum over partitions (one row per
     partition), and a running window inside each partition finishes the scan.
     """
-    from clinicflow.session import checkpoint_root
+    from clinicflow.session import materialize
 
-    checkpoint_root(df.sparkSession)
     n = _partitions(df, partitions)
-    tagged = (df.repartitionByRange(n, order).withColumn(_PID, F.spark_partition_id())
-              .checkpoint(eager=True))
+    tagged = materialize(df.repartitionByRange(n, order)
+                         .withColumn(_PID, F.spark_partition_id()))
     per_part = tagged.groupBy(_PID).agg(F.max(value).alias("__pmax"))
     prior = per_part.select(_PID, F.max("__pmax").over(Window.orderBy(_PID).rowsBetween(
         Window.unboundedPreceding, -1)).alias("__prior_parts"))

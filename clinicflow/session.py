@@ -81,4 +81,9 @@ def materialize(df):
     two outputs disagree.
     """
     checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    # Cached while checkpointing: the checkpoint writer then reads the computed blocks
+    # instead of running the plan a second time.
+    cached = df.persist()
+    out = cached.checkpoint(eager=True)
+    cached.unpersist(blocking=False)
+    return out
