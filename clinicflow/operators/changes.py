@@ -42,12 +42,6 @@ class Change:
     rejects: DataFrame | None = None
 
 
-def _before(partition: list[str]) -> Window:
-    """Rows of the same key that come strictly earlier in request order."""
-    return (Window.partitionBy(*partition).orderBy("request_seq")
-            .rowsBetween(Window.unboundedPreceding, -1))
-
-
 def _first_outcome(checks: list[tuple[str, Column]], success: str) -> Column:
     """The name of the first failed check, else ``success``."""
     out = None
@@ -124,14 +118,24 @@ def process_bookings(desk: DataFrame, c: Clinic) -> Change:
           .withColumn("__u0", F.coalesce("__u0", F.lit(0)))
           .withColumn("__in_stored", F.coalesce(F.array_contains("tokens", F.col("__token")),
                                                 F.lit(False)))
-          .withColumn("__first_for_token", F.row_number().over(
-              Window.partitionBy("__sid", "__date", "__token").orderBy("request_seq")) == 1)
-          .withColumn("__candidate", ~F.col("__in_stored") & F.col("__first_for_token"))
-          .withColumn("__cands_before", F.coalesce(F.sum(F.col("__candidate").cast("int")).over(
-              _before(group)), F.lit(0)))
-          .withColumn("__room", F.greatest(F.col("max_patients") - F.col("__u0"), F.lit(0)))
-          .withColumn("__full", F.col("__u0") + F.least(F.col("__room"), F.col("__cands_before"))
-                      >= F.col("max_patients"))
+          .withColumn("__room", F.greatest(F.col("max_patients") - F.col("__u0"), F.lit(0))))
+    # The first request for each free token is that token's candidate. Found by an
+    # aggregation, so even a session-date holding a huge share of the requests is
+    # combined map-side; candidates per session-date are bounded by its capacity.
+    firsts = (ok.where(~F.col("__in_stored")).groupBy(*group, "__token")
+              .agg(F.min("request_seq").alias("__first_seq")))
+    rooms = ok.groupBy(*group).agg(F.first("__room").alias("__room_g"))
+    # Candidates are accepted in request order while there is room: the session-date
+    # fills at the request of its room-th candidate.
+    fill = (firsts.withColumn("__crank", F.row_number().over(
+        Window.partitionBy(*group).orderBy("__first_seq")))
+            .join(rooms, group).where(F.col("__crank") == F.col("__room_g"))
+            .select(*group, F.col("__first_seq").alias("__fill_seq")))
+    ok = (ok.join(firsts, [*group, "__token"], "left").join(fill, group, "left")
+          .withColumn("__candidate", ~F.col("__in_stored")
+                      & (F.col("request_seq") == F.col("__first_seq")))
+          .withColumn("__full", (F.col("__room") == 0)
+                      | F.coalesce(F.col("__fill_seq") < F.col("request_seq"), F.lit(False)))
           .withColumn("static", F.when(F.col("__full"), "session_full")
                       .when(~F.col("__candidate"), "token_taken")))
     decided = materialize(e.where(F.col("static").isNotNull())
@@ -166,9 +170,11 @@ def cancel_appointments(desk: DataFrame, c: Clinic) -> Change:
     e = match_id(e.withColumnRenamed("appointment_id", "__typed"), "__typed", c.appointment,
                  "appointment_id", "appointment_id")
     status = c.appointment.select("appointment_id", F.col("status").alias("__status"))
-    e = materialize(e.join(status, "appointment_id", "left")
-                    .withColumn("__n", F.row_number().over(
-                        Window.partitionBy("appointment_id").orderBy("request_seq"))))
+    first = (e.where(F.col("appointment_id").isNotNull()).groupBy("appointment_id")
+             .agg(F.min("request_seq").alias("__first")))
+    e = materialize(e.join(status, "appointment_id", "left").join(first, "appointment_id", "left")
+                    .withColumn("__n", F.when(F.col("request_seq") == F.col("__first"), 1)
+                                .otherwise(2)))
     outcome = e.select(
         "request_seq", "appointment_id",
         F.when(F.col("appointment_id").isNull(), "unknown_appointment")
@@ -253,9 +259,12 @@ def process_bills(desk: DataFrame, c: Clinic) -> Change:
     e = (e.withColumn("__bad_amount", bad_amount).withColumn("__bad_method", bad_method)
          .withColumn("__valid", F.col("appointment_id").isNotNull()
                      & (F.col("__status") == "Completed") & ~F.col("__bad_amount")
-                     & ~F.col("__bad_method"))
-         .withColumn("__valid_before", F.coalesce(F.max(F.col("__valid").cast("int")).over(
-             _before(["appointment_id"])), F.lit(0)) == 1))
+                     & ~F.col("__bad_method")))
+    first_valid = (e.where(F.col("__valid")).groupBy("appointment_id")
+                   .agg(F.min("request_seq").alias("__first_valid")))
+    e = (e.join(first_valid, "appointment_id", "left")
+         .withColumn("__valid_before",
+                     F.coalesce(F.col("__first_valid") < F.col("request_seq"), F.lit(False))))
     outcome_col = _first_outcome([
         ("unknown_appointment", F.col("appointment_id").isNull()),
         ("not_completed", F.coalesce(F.col("__status") != "Completed", F.lit(True))),
@@ -319,11 +328,17 @@ def process_consultations(desk: DataFrame, c: Clinic) -> Change:
                      & F.col("symptoms").isNotNull() & F.col("diagnosis").isNotNull()
                      & (F.col("follow_up_date").isNull() | F.col("__follow").isNotNull())
                      & F.col("__status").isin("Completed", "Pending")))
-    w = _before(["appointment_id"])
-    e = (e.withColumn("__completed_before", F.coalesce(F.max(
-        (F.col("__valid") & (F.col("__status") == "Completed")).cast("int")).over(w), F.lit(0)) == 1)
-         .withColumn("__valid_before", F.coalesce(F.max(F.col("__valid").cast("int")).over(w),
-                                                  F.lit(0)) == 1))
+    # Per appointment, the first valid save and the first valid Completed save decide what
+    # later entries see; aggregations, so unresolved entries never share one partition.
+    firsts = (e.where(F.col("__valid")).groupBy("appointment_id")
+              .agg(F.min("request_seq").alias("__first_valid"),
+                   F.min(F.when(F.col("__status") == "Completed", F.col("request_seq")))
+                   .alias("__first_completed")))
+    e = (e.join(firsts, "appointment_id", "left")
+         .withColumn("__completed_before",
+                     F.coalesce(F.col("__first_completed") < F.col("request_seq"), F.lit(False)))
+         .withColumn("__valid_before",
+                     F.coalesce(F.col("__first_valid") < F.col("request_seq"), F.lit(False))))
     outcome_col = _first_outcome([
         ("unknown_appointment", F.col("appointment_id").isNull()),
         ("already_completed", F.coalesce(F.col("__stored_status") == "Completed", F.lit(False))

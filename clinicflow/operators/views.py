@@ -27,9 +27,9 @@ def _positioned(df: DataFrame, order: list[Column | str], cols: list[str]) -> Da
 def one_per_appointment(consultation: DataFrame) -> DataFrame:
     """At most one consultation per appointment (the lowest consultation_id), so that
     views keep one row per appointment even if stored data repeats the link."""
-    w = Window.partitionBy("appointment_id").orderBy("consultation_id")
-    return (consultation.withColumn("__r", F.row_number().over(w))
-            .where(F.col("__r") == 1).drop("__r"))
+    lowest = consultation.groupBy("appointment_id").agg(
+        F.min("consultation_id").alias("consultation_id"))
+    return consultation.join(lowest, ["appointment_id", "consultation_id"], "left_semi")
 
 
 # ---------------------------------------------------------------- doctors, patients

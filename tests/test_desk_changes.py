@@ -515,3 +515,38 @@ def test_consultations_match_one_by_one_replay(spark, folder):
     got = {r.request_seq: (r.outcome, r.appointment_id, r.consultation_id, r.appointment_status)
            for r in changes.process_consultations(c.desk_entry, c).outcome.collect()}
     assert got == replay_consultations(folder)
+
+
+def test_session_fills_in_request_order(spark):
+    from clinicflow.schemas import SCHEMAS
+    from clinicflow.sources.tables import Clinic
+    day = dt.date(2026, 6, 29)  # a Monday
+    doctor = spark.createDataFrame(
+        [("D001", "Dr. A", "L1", "GP", "9000000001", None, 1, Decimal("500"), "Active", None)],
+        SCHEMAS["doctor"])
+    patient = spark.createDataFrame(
+        [("P001", "A", 30, "Male", "9100000001", None, None, None, None, None, None)],
+        SCHEMAS["patient"])
+    sessions = spark.createDataFrame(
+        [("AV001", "Mon", "Morning", "R1", "08:00", "10:00", "D001", "GP", 3, "Active")],
+        SCHEMAS["availability"])
+    stored = spark.createDataFrame(
+        [("A001", "P001", "D001", "AV001", day, "08:40", 2, None, None, "Cancelled")],
+        SCHEMAS["appointment"])
+    at = dt.datetime(2026, 6, 22, 9, 0)
+
+    def book(seq, token):
+        # Made-up desk entries for the test.
+        return (seq, at, "desk-1", "book", [
+            {"name": "patient", "value": "p001"}, {"name": "availability_id", "value": "av001"},
+            {"name": "date", "value": "2026-6-29"}, {"name": "token_no", "value": str(token)},
+            {"name": "reason", "value": "checkup"}])
+
+    desk = spark.createDataFrame([book(1, 2), book(2, 3), book(3, 3), book(4, 1), book(5, 1)],
+                                 SCHEMAS["desk_entry"])
+    c = Clinic(doctor=doctor, patient=patient, availability=sessions, appointment=stored)
+    got = {r.request_seq: (r.outcome, r.appointment_id, r.appointment_time)
+           for r in changes.process_bookings(desk, c).outcome.collect()}
+    assert got == {1: ("token_taken", None, None), 2: ("booked", "A002", "09:20"),
+                   3: ("token_taken", None, None), 4: ("booked", "A003", "08:00"),
+                   5: ("session_full", None, None)}
