@@ -6,10 +6,10 @@ each row's position is its partition's offset (a running sum over the per-
 partition counts, one small row per partition) plus its index inside the
 partition. The work stays spread over all partitions at any scale.
 
-The range-partitioned rows are checkpointed once (reliable checkpoint in the
-shared ``spark.checkpoint.dir``) before the counts are taken: the counts and
-the rows then read the very same partitions, instead of two evaluations that
-could sample different range bounds, and a lost executor cannot change them.
+The range-partitioned rows, tagged with their partition and in-partition index, are
+written once as a table in the shared ``spark.checkpoint.dir`` before the counts are
+taken: counts and rows then come from the very same rows, instead of two evaluations
+that could sample different range bounds, and a lost executor cannot change them.
 """
 
 from __future__ import annotations
@@ -22,10 +22,12 @@ from clinicflow.schemas import DAYS
 _PID, _MID, _CNT, _OFF = "__pid", "__mid", "__cnt", "__off"
 
 
-def _partitions(df: DataFrame, partitions: int | None) -> int:
+def _range(df: DataFrame, order: list[Column | str], partitions: int | None) -> DataFrame:
+    """Range-partition on ``order``. Without an explicit count, adaptive execution sizes
+    the shuffle; it only merges adjacent ranges, so the partitions stay in order."""
     if partitions:
-        return partitions
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return df.repartitionByRange(partitions, *order)
+    return df.repartitionByRange(*order)
 
 
 def with_position(df: DataFrame, order: list[Column | str], name: str = "position",
@@ -37,11 +39,10 @@ def with_position(df: DataFrame, order: list[Column | str], name: str = "positio
     """
     from clinicflow.session import materialize
 
-    n = _partitions(df, partitions)
-    tagged = materialize(df.repartitionByRange(n, *order)
+    tagged = materialize(_range(df, order, partitions)
                          .sortWithinPartitions(*order)
                          .withColumn(_PID, F.spark_partition_id())
-                         .withColumn(_MID, F.monotonically_increasing_id()))
+                         .withColumn(_MID, F.monotonically_increasing_id()), rebalance=False)
     counts = tagged.groupBy(_PID).agg(F.count(F.lit(1)).alias(_CNT))
     # One row per partition: the offset table is bounded by the partition count.
     offsets = counts.select(
@@ -92,9 +93,8 @@ def running_max_before(df: DataFrame, order: str, value: str, name: str,
     """
     from clinicflow.session import materialize
 
-    n = _partitions(df, partitions)
-    tagged = materialize(df.repartitionByRange(n, order)
-                         .withColumn(_PID, F.spark_partition_id()))
+    tagged = materialize(_range(df, [order], partitions)
+                         .withColumn(_PID, F.spark_partition_id()), rebalance=False)
     per_part = tagged.groupBy(_PID).agg(F.max(value).alias("__pmax"))
     prior = per_part.select(_PID, F.max("__pmax").over(Window.orderBy(_PID).rowsBetween(
         Window.unboundedPreceding, -1)).alias("__prior_parts"))

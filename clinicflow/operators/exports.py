@@ -48,8 +48,7 @@ def format_for_export(df: DataFrame, keep_nulls: bool = False) -> DataFrame:
 # ------------------------------------------------------------------ ordered text files
 def write_lines(lines: DataFrame, path: str) -> None:
     """Write (line_no, line) rows as a text file whose part files keep line order."""
-    n = max(1, int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    (lines.repartitionByRange(n, "line_no").sortWithinPartitions("line_no")
+    (lines.repartitionByRange("line_no").sortWithinPartitions("line_no")
      .select("line").write.text(path))
 
 

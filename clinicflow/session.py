@@ -73,17 +73,20 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return path
 
 
-def materialize(df):
-    """Compute ``df`` once into the shared checkpoint folder and continue from there.
+def materialize(df, rebalance: bool = True):
+    """Compute ``df`` once into a Parquet table in the shared checkpoint folder and
+    continue from that table.
 
     Used where one intermediate result feeds several outputs: each output then reads
-    the checkpoint instead of recomputing the plan, and a lost executor cannot make
-    two outputs disagree.
+    the written rows instead of recomputing the plan, lineage stops here, and a lost
+    executor cannot make two outputs disagree. With ``rebalance`` the rows pass through
+    a rebalancing shuffle first, so adaptive execution writes evenly sized files (few
+    for small results, skewed partitions split).
     """
-    checkpoint_root(df.sparkSession)
-    # Cached while checkpointing: the checkpoint writer then reads the computed blocks
-    # instead of running the plan a second time.
-    cached = df.persist()
-    out = cached.checkpoint(eager=True)
-    cached.unpersist(blocking=False)
-    return out
+    spark = df.sparkSession
+    root = checkpoint_root(spark).rstrip("/")
+    path = f"{root}/clinicflow-materialized/{uuid.uuid4().hex}"
+    if rebalance:
+        df = df.hint("rebalance")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
