@@ -52,22 +52,32 @@ def write_lines(lines: DataFrame, path: str) -> None:
      .select("line").write.text(path))
 
 
-def pipe_text_lines(df: DataFrame, order: list[str]) -> DataFrame:
+def pipe_text_lines(df: DataFrame, order: list[str], columns: list[str] | None = None
+                    ) -> DataFrame:
     """Upper-case header, a rule of '=', then one line per row (values joined by ' | ',
-    NULL as ''), in ``order``. An empty table gives the single 'No records found.'."""
+    NULL as ''), in ``order``. ``columns`` are the written columns (default all). An
+    empty table gives the single 'No records found.'."""
     spark = df.sparkSession
+    columns = columns or df.columns
     if df.isEmpty():
         return spark.createDataFrame([(1, EMPTY_TEXT)], "line_no long, line string")
-    text = format_for_export(df)
+    keys = df.select(*order, *columns)
     body = with_position(
-        text.select(*order, F.concat_ws(" | ", *[F.col(c) for c in df.columns]).alias("line")),
+        keys.select(*order, F.concat_ws(" | ", *[F.coalesce(v, F.lit(""))
+                                                 for v in _text_columns(df, columns)])
+                    .alias("line")),
         order, "line_no").select((F.col("line_no") + 2).alias("line_no"), "line")
     head = spark.createDataFrame(
-        [(1, " | ".join(c.upper() for c in df.columns)), (2, "=" * RULE_WIDTH)],
+        [(1, " | ".join(c.upper() for c in columns)), (2, "=" * RULE_WIDTH)],
         "line_no long, line string")
     return head.unionByName(body)
 
 
+def _text_columns(df: DataFrame, columns: list[str]) -> list[Column]:
+    types = {f.name: f.dataType for f in df.schema.fields}
+    return [export_text(F.col(c), types[c]) for c in columns]
+
+
 def _report_value(c: Column, dtype: T.DataType) -> Column:
     """Report cell text: NULL '', a whole decimal without decimals, another with two."""
     if isinstance(dtype, T.DecimalType):
@@ -108,19 +118,24 @@ def fixed_width_lines(report: DataFrame, title: str, headers: list[str],
 
 
 # ------------------------------------------------------------------ table exports
-def export_table(df: DataFrame, target: str, order: list[str]) -> DataFrame:
+def export_table(df: DataFrame, target: str, order: list[str],
+                 columns: list[str] | None = None, lower: bool = True) -> DataFrame:
     """Write ``df`` to the new folder ``target`` as CSV, JSON Lines or pipe text, chosen by
     the lower-cased extension of ``target``; return the written files read back, every
-    column as text with '' for NULL."""
+    column as text with '' for NULL. ``columns`` are the written columns (default all,
+    named in lower case unless ``lower`` is False); ``order`` orders pipe text."""
     ext = target.rsplit(".", 1)[-1].lower() if "." in target.rsplit("/", 1)[-1] else ""
     spark = df.sparkSession
-    df = df.toDF(*[c.lower() for c in df.columns])
-    order = [o.lower() for o in order]
-    names = df.columns
+    columns = columns or df.columns
+    if lower:
+        df = df.toDF(*[c.lower() for c in df.columns])
+        order = [o.lower() for o in order]
+        columns = [c.lower() for c in columns]
+    names = columns
     text_schema = T.StructType([T.StructField(c, T.StringType()) for c in names])
     if ext == "csv":
         # The CSV writer trims values unless told otherwise; exports keep them as stored.
-        (format_for_export(df).write.option("header", True).option("quote", '"')
+        (format_for_export(df.select(*names)).write.option("header", True).option("quote", '"')
          .option("escape", '"').option("emptyValue", "").option("nullValue", "")
          .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
          .csv(target))
@@ -128,16 +143,27 @@ def export_table(df: DataFrame, target: str, order: list[str]) -> DataFrame:
                 .option("multiLine", True).option("ignoreLeadingWhiteSpace", False)
                 .option("ignoreTrailingWhiteSpace", False).csv(target))
     elif ext == "json":
-        format_for_export(df, keep_nulls=True).write.option("ignoreNullFields", False).json(target)
+        (format_for_export(df.select(*names), keep_nulls=True).write
+         .option("ignoreNullFields", False).json(target))
         back = spark.read.schema(text_schema).json(target)
     elif ext == "txt":
-        write_lines(pipe_text_lines(df, order), target)
+        write_lines(pipe_text_lines(df, order, names), target)
         back = read_pipe_text(spark, target, names)
     else:
         raise ValueError(f"unsupported export type: {target}")
     return back.fillna("")
 
 
+def export_report(report: DataFrame, target: str, labels: list[str],
+                  order: str = "position") -> DataFrame:
+    """Write a report under its display labels, in ``order`` (which is not written); the
+    format follows the target's extension. Returns the rows read back."""
+    cols = [c for c in report.columns if c != order]
+    labelled = report.select(F.col(order).alias("__order"),
+                             *[F.col(c).alias(label) for c, label in zip(cols, labels)])
+    return export_table(labelled, target, ["__order"], columns=labels, lower=False)
+
+
 def read_pipe_text(spark: SparkSession, path: str, names: list[str]) -> DataFrame:
     """Rows of a pipe-text file (header and rule lines skipped)."""
     lines = spark.read.text(path)

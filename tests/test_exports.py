@@ -69,3 +69,15 @@ def test_fixed_width_layout(spark):
     assert lines[4] == "D1          Dr. A         2            2000      "
     assert lines[5] == "D2                        0            1150.50   "
     assert lines[-1] == "Total Records: 2"
+
+
+def test_report_export_uses_display_labels(spark, folder):
+    from clinicflow.operators import reports
+    from clinicflow.sources.tables import read_clinic
+    report = reports.doctor_revenue(read_clinic(spark, folder))
+    labels = ["Doctor ID", "Doctor Name", "Specialization", "Bill Count", "Revenue"]
+    for fmt in ("csv", "txt"):
+        back = exports.export_report(report, f"{new_run_dir(spark, 'test-report')}/r.{fmt}",
+                                     labels)
+        assert back.columns == labels
+        assert back.count() == report.count()
