@@ -43,23 +43,33 @@ def check_table_constraints(c: Clinic) -> DataFrame:
 
 def check_unique_keys(c: Clinic) -> DataFrame:
     """Rows sharing a primary or unique key value with another row of the same table.
-    Values compare exactly; a key with a NULL part never clashes."""
+    Values compare exactly; a key with a NULL part never clashes.
+
+    One pass per table: each row contributes one (key name, key value) pair per key, so
+    all of a table's keys are counted by a single aggregation and joined back once.
+    """
     parts = []
     for t in CLINIC_TABLES:
-        for cols in [[KEYS[t]]] + UNIQUE_KEYS[t]:
-            df = c.table(t)
-            present = F.lit(True)
-            for col in cols:
-                present = present & F.col(col).isNotNull()
-            keyed = df.where(present)
-            dup = (keyed.groupBy(*cols).agg(F.count(F.lit(1)).alias("occurrences"))
-                   .where(F.col("occurrences") > 1))
-            parts.append(keyed.join(dup, cols).select(
-                F.lit(t).alias("table_name"), F.lit("+".join(cols)).alias("key_name"),
-                F.col(KEYS[t]).alias("row_id"), "occurrences"))
+        keys = [[KEYS[t]]] + UNIQUE_KEYS[t]
+        pairs = F.array_compact(F.array(*[
+            F.when(_present(cols), F.struct(F.lit("+".join(cols)).alias("key_name"),
+                                            F.to_json(F.struct(*cols)).alias("key_value")))
+            for cols in keys]))
+        rows = c.table(t).select(F.col(KEYS[t]).alias("row_id"), F.inline(pairs))
+        dup = (rows.groupBy("key_name", "key_value").agg(F.count(F.lit(1)).alias("occurrences"))
+               .where(F.col("occurrences") > 1))
+        parts.append(rows.join(dup, ["key_name", "key_value"]).select(
+            F.lit(t).alias("table_name"), "key_name", "row_id", "occurrences"))
     return _union(parts)
 
 
+def _present(cols: list[str]) -> Column:
+    out = F.lit(True)
+    for col in cols:
+        out = out & F.col(col).isNotNull()
+    return out
+
+
 def find_orphans(c: Clinic) -> DataFrame:
     """Child rows whose non-NULL foreign key value has no parent row (exact text)."""
     parts = []
