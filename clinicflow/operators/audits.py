@@ -7,7 +7,7 @@ the doctor-month aggregation runs as partial + final aggregation.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clinicflow.sources.tables import Clinic
@@ -153,3 +153,45 @@ def booking_lead_time_quantiles(c: Clinic, accuracy: int = 10_000) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("bookings"), q.alias("q"))
             .select("specialization", "bookings", F.col("q")[0].cast("int").alias("p50"),
                     F.col("q")[1].cast("int").alias("p90"), F.col("q")[2].cast("int").alias("p99")))
+
+
+def session_overlaps(c: Clinic) -> DataFrame:
+    """Sessions that partly overlap an earlier-starting session of the same doctor on the
+    same weekday (exact repeats are caught by the unique keys; partial overlaps are not).
+
+    A sweep per (doctor, weekday) in start order: a session overlaps when it starts
+    before the latest end among the sessions before it. Overnight ends are unwrapped.
+    No pairs are listed, so a doctor with many sessions costs one sort.
+    """
+    from clinicflow.functions.times import minutes_of, session_span
+
+    s = (c.availability
+         .select("availability_id", "doctor_id", "day_name", "start_time", "end_time",
+                 minutes_of("start_time").alias("start_minutes"),
+                 minutes_of("end_time").alias("__e"))
+         .where(F.col("start_minutes").isNotNull() & F.col("__e").isNotNull())
+         .withColumn("end_minutes", session_span(F.col("start_minutes"), F.col("__e"))))
+    w = (Window.partitionBy("doctor_id", "day_name").orderBy("start_minutes", "availability_id")
+         .rowsBetween(Window.unboundedPreceding, -1))
+    return (s.withColumn("earlier_end", F.max("end_minutes").over(w))
+            .where(F.col("start_minutes") < F.col("earlier_end"))
+            .select("availability_id", "doctor_id", "day_name", "start_time", "end_time",
+                    "start_minutes", "end_minutes", "earlier_end"))
+
+
+def appointment_time_mismatch(c: Clinic) -> DataFrame:
+    """Appointments whose stored time is not their token's time under the slot rule
+    (unparseable times included), for sessions whose own times parse."""
+    from clinicflow.functions.times import minutes_of
+    from clinicflow.operators.slots import token_grid
+
+    grid = token_grid(c.availability).select(
+        "availability_id", "token_no", F.pmod("minute_of_session", F.lit(1440)).alias("__m"),
+        F.col("time_24").alias("expected_time"))
+    return (c.appointment.select("appointment_id", "availability_id", "token_no",
+                                 "appointment_time",
+                                 minutes_of("appointment_time").alias("__stored"))
+            .join(grid, ["availability_id", "token_no"])
+            .where(~F.col("__stored").eqNullSafe(F.col("__m")))
+            .select("appointment_id", "availability_id", "token_no", "appointment_time",
+                    "expected_time"))

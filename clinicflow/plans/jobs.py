@@ -460,3 +460,11 @@ def run_cancellation_risk(spark: SparkSession, folder: str) -> DataFrame:
 def run_duplicate_patient_candidates(spark: SparkSession, folder: str) -> DataFrame:
     from clinicflow.operators.duplicates import duplicate_patient_candidates
     return duplicate_patient_candidates(_clinic(spark, folder))
+
+
+def run_session_overlaps(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.session_overlaps(_clinic(spark, folder))
+
+
+def run_appointment_time_mismatch(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.appointment_time_mismatch(_clinic(spark, folder))
