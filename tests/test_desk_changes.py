@@ -550,3 +550,47 @@ def test_session_fills_in_request_order(spark):
     assert got == {1: ("token_taken", None, None), 2: ("booked", "A002", "09:20"),
                    3: ("token_taken", None, None), 4: ("booked", "A003", "08:00"),
                    5: ("session_full", None, None)}
+
+
+def replay_cancels(folder):
+    appts = {a["appointment_id"]: dict(a) for a in _rows(folder, "appointment")}
+    upper = {k.upper(): k for k in sorted(appts, reverse=True)}
+    out = {}
+    for e in _entries(folder, "cancel"):
+        a = upper.get((e.get("appointment_id") or "").upper()) if e.get("appointment_id") else None
+        if a is None:
+            out[e["seq"]] = (None, "unknown_appointment")
+        elif appts[a]["status"] != "Booked":
+            out[e["seq"]] = (a, "not_booked")
+        else:
+            appts[a]["status"] = "Cancelled"
+            out[e["seq"]] = (a, "cancelled")
+    return out
+
+
+def replay_payments(folder):
+    bills = {b["bill_id"]: b for b in _rows(folder, "billing")}
+    upper = {k.upper(): k for k in sorted(bills, reverse=True)}
+    final = {}
+    for e in _entries(folder, "pay"):
+        b = upper.get((e.get("bill_id") or "").upper()) if e.get("bill_id") else None
+        st, m = e.get("payment_status"), e.get("payment_method")
+        if b is None or st not in ("Paid", "Unpaid") or (st == "Paid" and m not in METHODS):
+            continue
+        n = final.get(b, (None, None, None, 0))[3] + 1
+        final[b] = (st, m if st == "Paid" else None, e["at"] if st == "Paid" else None, n)
+    return final
+
+
+def test_cancels_match_one_by_one_replay(spark, folder):
+    c = read_clinic(spark, folder)
+    got = {r.request_seq: (r.appointment_id, r.outcome)
+           for r in changes.cancel_appointments(c.desk_entry, c).outcome.collect()}
+    assert got == replay_cancels(folder)
+
+
+def test_payments_match_one_by_one_replay(spark, folder):
+    c = read_clinic(spark, folder)
+    got = {r.bill_id: (r.payment_status, r.payment_method, r.payment_date, r.accepted)
+           for r in changes.process_payments(c.desk_entry, c).outcome.collect()}
+    assert got == replay_payments(folder)
