@@ -594,3 +594,51 @@ def test_payments_match_one_by_one_replay(spark, folder):
     got = {r.bill_id: (r.payment_status, r.payment_method, r.payment_date, r.accepted)
            for r in changes.process_payments(c.desk_entry, c).outcome.collect()}
     assert got == replay_payments(folder)
+
+
+def replay_delete_patients(folder):
+    patients = {p["patient_id"] for p in _rows(folder, "patient")}
+    upper = {k.upper(): k for k in sorted(patients, reverse=True)}
+    booked = {a["patient_id"] for a in _rows(folder, "appointment")}
+    out = {}
+    for e in _entries(folder, "delete_patient"):
+        p = upper.get((e.get("patient_id") or "").upper()) if e.get("patient_id") else None
+        if p is None or p not in patients:
+            out[e["seq"]] = (None, "unknown_patient")
+        elif p in booked:
+            out[e["seq"]] = (p, "has_appointments")
+        else:
+            patients.discard(p)
+            out[e["seq"]] = (p, "deleted")
+    return out
+
+
+def replay_deactivate_sessions(folder):
+    sessions = {s["availability_id"]: dict(s) for s in _rows(folder, "availability")}
+    upper = {k.upper(): k for k in sorted(sessions, reverse=True)}
+    out = {}
+    for e in _entries(folder, "deactivate_session"):
+        s = upper.get((e.get("availability_id") or "").upper()) if e.get("availability_id") else None
+        if s is None:
+            out[e["seq"]] = (None, "unknown_session", None)
+        else:
+            was = sessions[s]["status"] == "Active"
+            sessions[s]["status"] = "Inactive"
+            out[e["seq"]] = (s, "deactivated", was)
+    return out
+
+
+def test_delete_patients_match_one_by_one_replay(spark, folder):
+    from clinicflow.operators import removals
+    c = read_clinic(spark, folder)
+    got = {r.request_seq: (r.patient_id, r.outcome)
+           for r in removals.delete_patients(c.desk_entry, c).outcome.collect()}
+    assert got == replay_delete_patients(folder)
+
+
+def test_deactivate_sessions_match_one_by_one_replay(spark, folder):
+    from clinicflow.operators import removals
+    c = read_clinic(spark, folder)
+    got = {r.request_seq: (r.availability_id, r.outcome, r.was_active)
+           for r in removals.deactivate_sessions(c.desk_entry, c).outcome.collect()}
+    assert got == replay_deactivate_sessions(folder)
