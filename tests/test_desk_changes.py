@@ -642,3 +642,63 @@ def test_deactivate_sessions_match_one_by_one_replay(spark, folder):
     got = {r.request_seq: (r.availability_id, r.outcome, r.was_active)
            for r in removals.deactivate_sessions(c.desk_entry, c).outcome.collect()}
     assert got == replay_deactivate_sessions(folder)
+
+
+def replay_delete_sessions(folder):
+    sessions = {s["availability_id"] for s in _rows(folder, "availability")}
+    upper = {k.upper(): k for k in sorted(sessions, reverse=True)}
+    appts = {a["appointment_id"]: a for a in _rows(folder, "appointment")}
+    ncons, nbills = {}, {}
+    for x in _rows(folder, "consultation"):
+        ncons[x["appointment_id"]] = ncons.get(x["appointment_id"], 0) + 1
+    for x in _rows(folder, "billing"):
+        nbills[x["appointment_id"]] = nbills.get(x["appointment_id"], 0) + 1
+    out = {}
+    for e in _entries(folder, "delete_session"):
+        s = upper.get((e.get("availability_id") or "").upper()) if e.get("availability_id") else None
+        if s is None or s not in sessions:
+            out[e["seq"]] = (None, "unknown_session", 0, 0, 0)
+            continue
+        sessions.discard(s)
+        gone = [a for a, r in appts.items() if r["availability_id"] == s]
+        out[e["seq"]] = (s, "deleted", len(gone), sum(ncons.get(a, 0) for a in gone),
+                         sum(nbills.get(a, 0) for a in gone))
+        for a in gone:
+            del appts[a]
+    return out
+
+
+def replay_deactivate_doctors(folder):
+    sessions = [dict(s) for s in _rows(folder, "availability")]
+    doctors = {d["doctor_id"] for d in _rows(folder, "doctor")}
+    upper = {k.upper(): k for k in sorted(doctors, reverse=True)}
+    out = {}
+    for e in _entries(folder, "deactivate_doctor"):
+        d = upper.get((e.get("doctor_id") or "").upper()) if e.get("doctor_id") else None
+        if d is None:
+            out[e["seq"]] = (None, "unknown_doctor", 0)
+            continue
+        changed = 0
+        for s in sessions:
+            if s["doctor_id"] == d:
+                changed += s["status"] == "Active"
+                s["status"] = "Inactive"
+        out[e["seq"]] = (d, "deactivated", changed)
+    return out
+
+
+def test_delete_sessions_match_one_by_one_replay(spark, folder):
+    from clinicflow.operators import removals
+    c = read_clinic(spark, folder)
+    got = {r.request_seq: (r.availability_id, r.outcome, r.appointments_deleted,
+                           r.consultations_deleted, r.bills_deleted)
+           for r in removals.delete_sessions(c.desk_entry, c).outcome.collect()}
+    assert got == replay_delete_sessions(folder)
+
+
+def test_deactivate_doctors_match_one_by_one_replay(spark, folder):
+    from clinicflow.operators import removals
+    c = read_clinic(spark, folder)
+    got = {r.request_seq: (r.doctor_id, r.outcome, r.sessions_changed)
+           for r in removals.deactivate_doctors(c.desk_entry, c).outcome.collect()}
+    assert got == replay_deactivate_doctors(folder)
