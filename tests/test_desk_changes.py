@@ -702,3 +702,83 @@ def test_deactivate_doctors_match_one_by_one_replay(spark, folder):
     got = {r.request_seq: (r.doctor_id, r.outcome, r.sessions_changed)
            for r in removals.deactivate_doctors(c.desk_entry, c).outcome.collect()}
     assert got == replay_deactivate_doctors(folder)
+
+
+def replay_add_doctors(folder):
+    doctors = _rows(folder, "doctor")
+    phones = {d["phone"] for d in doctors}
+    licences = {d["doctor_licence_no"] for d in doctors}
+    nxt = _num([d["doctor_id"] for d in doctors], "D")
+    limits = {"doctor_name": 100, "doctor_licence_no": 30, "specialization": 50, "phone": 15,
+              "email": 100}
+    out = {}
+    for e in _entries(folder, "add_doctor"):
+        exp, fee = _int(e.get("experience_years")), e.get("consultation_fee")
+        fee_ok = fee is not None and re.fullmatch(r"[+-]?[0-9]+(\.[0-9]*)?", fee) and float(fee) >= 0
+        if e.get("doctor_name") is None:
+            res = "missing_name"
+        elif e.get("doctor_licence_no") is None:
+            res = "missing_licence"
+        elif e.get("specialization") is None:
+            res = "missing_specialization"
+        elif not _phone_ok(e.get("phone")):
+            res = "bad_phone"
+        elif e.get("email") is not None and not _email_ok(e["email"]):
+            res = "bad_email"
+        elif e.get("experience_years") is not None and (exp is None or exp < 0):
+            res = "bad_experience"
+        elif not fee_ok:
+            res = "bad_fee"
+        elif any(len(e.get(k) or "") > n for k, n in limits.items()):
+            res = "too_long"
+        elif e["doctor_licence_no"] in licences:
+            res = "duplicate_licence"
+        elif e["phone"] in phones:
+            res = "duplicate_phone"
+        else:
+            res = "added"
+        if res == "added":
+            licences.add(e["doctor_licence_no"])
+            phones.add(e["phone"])
+            nxt += 1
+            out[e["seq"]] = (res, _fmt("D", nxt))
+        else:
+            out[e["seq"]] = (res, None)
+    return out
+
+
+def test_add_doctors_match_one_by_one_replay(spark, folder):
+    from clinicflow.operators import registry
+    c = read_clinic(spark, folder)
+    got = {r.request_seq: (r.outcome, r.doctor_id)
+           for r in registry.add_doctors(c.desk_entry, c).outcome.collect()}
+    assert got == replay_add_doctors(folder)
+
+
+def replay_update_appointments(folder):
+    appts = {a["appointment_id"]: dict(a) for a in _rows(folder, "appointment")}
+    upper = {k.upper(): k for k in sorted(appts, reverse=True)}
+    touched = set()
+    for e in _entries(folder, "update"):
+        if (e.get("entity") or "").upper() != "APPOINTMENT":
+            continue
+        a = upper.get((e.get("id") or "").upper()) if e.get("id") else None
+        f, v = e.get("field"), e.get("value")
+        if a is None:
+            continue
+        if f == "reason_for_visit" and (v is None or len(v) <= 250):
+            appts[a][f] = v
+        elif f == "status" and v in ("Booked", "Completed", "Cancelled"):
+            appts[a][f] = v
+        else:
+            continue
+        touched.add(a)
+    return {a: (appts[a]["reason_for_visit"], appts[a]["status"]) for a in touched}
+
+
+def test_update_appointments_match_one_by_one_replay(spark, folder):
+    from clinicflow.operators import patches
+    c = read_clinic(spark, folder)
+    got = {r.appointment_id: (r.reason_for_visit, r.status)
+           for r in patches.update_appointments(c.desk_entry, c).outcome.collect()}
+    assert got == replay_update_appointments(folder)
