@@ -782,3 +782,42 @@ def test_update_appointments_match_one_by_one_replay(spark, folder):
     got = {r.appointment_id: (r.reason_for_visit, r.status)
            for r in patches.update_appointments(c.desk_entry, c).outcome.collect()}
     assert got == replay_update_appointments(folder)
+
+
+def replay_update_consultations(folder):
+    cons = {x["consultation_id"]: dict(x) for x in _rows(folder, "consultation")}
+    appts = {a["appointment_id"]: dict(a) for a in _rows(folder, "appointment")}
+    upper = {k.upper(): k for k in sorted(cons, reverse=True)}
+    limits = {"symptoms": 500, "diagnosis": 500, "prescription": 1000, "doctor_notes": 1000}
+    touched = set()
+    for e in _entries(folder, "update"):
+        if (e.get("entity") or "").upper() != "CONSULTATION":
+            continue
+        k = upper.get((e.get("id") or "").upper()) if e.get("id") else None
+        f, v = e.get("field"), e.get("value")
+        if k is None:
+            continue
+        if f in limits and (v is None or len(v) <= limits[f]):
+            cons[k][f] = v
+        elif f == "follow_up_date" and (v is None or _date(v) is not None):
+            cons[k][f] = _date(v) if v is not None else None
+        elif f == "consultation_status" and v in ("Completed", "Pending"):
+            cons[k][f] = v
+            a = appts.get(cons[k]["appointment_id"])
+            if a is not None and a["status"] != "Cancelled":
+                a["status"] = "Completed" if v == "Completed" else "Booked"
+        else:
+            continue
+        touched.add(k)
+    return {k: (cons[k]["symptoms"], cons[k]["diagnosis"], cons[k]["follow_up_date"],
+                cons[k]["consultation_status"],
+                appts.get(cons[k]["appointment_id"], {}).get("status")) for k in touched}
+
+
+def test_update_consultations_match_one_by_one_replay(spark, folder):
+    from clinicflow.operators import patches
+    c = read_clinic(spark, folder)
+    got = {r.consultation_id: (r.symptoms, r.diagnosis, r.follow_up_date,
+                               r.consultation_status, r.appointment_status)
+           for r in patches.update_consultations(c.desk_entry, c).outcome.collect()}
+    assert got == replay_update_consultations(folder)
