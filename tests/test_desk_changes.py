@@ -821,3 +821,55 @@ def test_update_consultations_match_one_by_one_replay(spark, folder):
                                r.consultation_status, r.appointment_status)
            for r in patches.update_consultations(c.desk_entry, c).outcome.collect()}
     assert got == replay_update_consultations(folder)
+
+
+def replay_update_doctors(folder):
+    docs = {d["doctor_id"]: dict(d) for d in _rows(folder, "doctor")}
+    sessions = [dict(s) for s in _rows(folder, "availability")]
+    upper = {k.upper(): k for k in sorted(docs, reverse=True)}
+    touched = set()
+    for e in _entries(folder, "update"):
+        if (e.get("entity") or "").upper() != "DOCTOR":
+            continue
+        d = upper.get((e.get("id") or "").upper()) if e.get("id") else None
+        f, v = e.get("field"), e.get("value")
+        if d is None or v is None:
+            continue
+        if f == "doctor_name":
+            ok = len(v) <= 100
+        elif f == "specialization":
+            ok = len(v) <= 50
+        elif f == "doctor_licence_no":
+            ok = len(v) <= 30 and not any(x["doctor_licence_no"] == v
+                                          for k, x in docs.items() if k != d)
+        elif f == "phone":
+            ok = _phone_ok(v) and not any(x["phone"] == v for k, x in docs.items() if k != d)
+        elif f == "email":
+            ok = _email_ok(v) and len(v) <= 100
+        elif f == "experience_years":
+            ok = _int(v) is not None and _int(v) >= 0
+        elif f == "status":
+            ok = v in ("Active", "Inactive")
+        elif f == "consultation_fee":
+            ok = re.fullmatch(r"[+-]?[0-9]+(\.[0-9]*)?", v) is not None and float(v) >= 0
+        else:
+            ok = False
+        if not ok:
+            continue
+        docs[d][f] = _int(v) if f == "experience_years" else v
+        if f == "status":
+            for s in sessions:
+                if s["doctor_id"] == d:
+                    s["status"] = v
+        touched.add(d)
+    return {d: (docs[d]["doctor_name"], docs[d]["phone"], docs[d]["status"],
+                sum(1 for s in sessions if s["doctor_id"] == d and s["status"] == "Active"))
+            for d in touched}
+
+
+def test_update_doctors_match_one_by_one_replay(spark, folder):
+    from clinicflow.operators import patches
+    c = read_clinic(spark, folder)
+    got = {r.doctor_id: (r.doctor_name, r.phone, r.status, r.sessions_active)
+           for r in patches.update_doctors(c.desk_entry, c).outcome.collect()}
+    assert got == replay_update_doctors(folder)
