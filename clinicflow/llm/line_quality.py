@@ -177,6 +177,12 @@ def with_quality(docs: DataFrame, model: LineField, keep: list[str] | None = Non
     return annotate(docs, "score double", lambda: lambda texts: [model.score(texts)], keep)
 
 
+def keep_good(docs: DataFrame, model: LineField, least: float = 0.5) -> DataFrame:
+    """The documents whose quality is at least ``least``."""
+    scored = annotate(docs, "__quality double", lambda: lambda texts: [model.score(texts)])
+    return scored.where(F.col("__quality") >= least).drop("__quality")
+
+
 def run_line_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality of every document; a third of the IDs is never learned from."""
     docs = read_table(spark, folder, "documents")

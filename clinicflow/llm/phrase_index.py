@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinicflow.llm.texts import read_table, slices
+from clinicflow.llm.texts import read_table, row_key, slices
 from clinicflow.session import materialize
 
 #: Bytes that part words; upper-case letters are folded first. Bytes above 127 are letters.
@@ -237,6 +237,14 @@ def find_items(index: DataFrame, items: DataFrame, width: int = 10, reach: int |
     ).drop("shard", "number")
 
 
+def decontaminate(docs: DataFrame, items: DataFrame, width: int = 10) -> DataFrame:
+    """The documents that hold no ``width`` consecutive words of any item."""
+    held = find_items(build_index(docs), items, width).where("n_hit > 0").select(
+        F.coalesce("doc_id", F.lit(-2**63)).alias("__id"), F.col("digest").alias("__digest"))
+    return (docs.select("*", *row_key()).join(held.distinct(), ["__id", "__digest"], "left_anti")
+            .drop("__id", "__digest"))
+
+
 def run_decontamination(spark: SparkSession, folder: str) -> DataFrame:
     """How much of every document repeats benchmark texts, and which."""
     index = build_index(read_table(spark, folder, "documents"))

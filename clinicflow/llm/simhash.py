@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinicflow.llm.components import components
-from clinicflow.llm.texts import annotate, read_table
+from clinicflow.llm.texts import annotate, read_table, row_key
 from clinicflow.session import materialize
 
 BITS = 64
@@ -124,6 +124,19 @@ def near_links(prints: DataFrame, radius: int, bucket: int = BUCKET) -> DataFram
     return pairs.union(gathered).union(around)
 
 
+def grouped(docs: DataFrame, width: int, radius: int, bucket: int, keep: list[str]) -> DataFrame:
+    """``keep`` columns and ``fingerprint`` of every row, and the smallest fingerprint (``root``)
+    and ``doc_id`` (``component_id``) that its links lead to."""
+    prints = materialize(with_fingerprint(docs, width, keep))
+    values = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first")))
+    roots = components(near_links(values, radius, bucket))
+    rooted = (values.join(roots, F.col("fingerprint") == F.col("node"), "left")
+              .select("fingerprint", "first", F.coalesce("root", "fingerprint").alias("root")))
+    names = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
+    return prints.join(rooted.join(names, "root").select("fingerprint", "root", "component_id"),
+                       "fingerprint", "left")
+
+
 def near_duplicates(docs: DataFrame, width: int = 4, radius: int = 4,
                     bucket: int = BUCKET) -> DataFrame:
     """``doc_id``, ``fingerprint`` and ``component_id`` of every row of ``docs``.
@@ -132,17 +145,20 @@ def near_duplicates(docs: DataFrame, width: int = 4, radius: int = 4,
     the smallest ``doc_id`` reachable over links. Rows without a ``doc_id`` take part, but
     never give a component its name.
     """
-    prints = materialize(with_fingerprint(docs, width, keep=["doc_id"]))
-    values = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first")))
-    roots = components(near_links(values, radius, bucket))
-    rooted = (values.join(roots, F.col("fingerprint") == F.col("node"), "left")
-              .select("fingerprint", "first", F.coalesce("root", "fingerprint").alias("root")))
-    names = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
-    return (prints.join(rooted.join(names, "root").select("fingerprint", "component_id"),
-                        "fingerprint", "left")
+    return (grouped(docs, width, radius, bucket, ["doc_id"])
             .select("doc_id", "fingerprint", "component_id"))
 
 
+def keep_one(docs: DataFrame, width: int = 4, radius: int = 4) -> DataFrame:
+    """One row of each group of near copies: that with the smallest ``doc_id``."""
+    keyed = docs.select("*", *row_key())
+    first = (grouped(keyed, width, radius, BUCKET, ["doc_id", "__id", "__digest"])
+             .groupBy("root").agg(F.min(F.struct(F.col("doc_id").isNull(), "__id", "__digest"))
+                                  .alias("row")).select("row.__id", "row.__digest"))
+    return (keyed.join(first, ["__id", "__digest"], "left_semi")
+            .dropDuplicates(["__id", "__digest"]).drop("__id", "__digest"))
+
+
 def run_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint (hexadecimal) and group of near copies of every document."""
     found = near_duplicates(read_table(spark, folder, "documents"))

@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -55,7 +55,8 @@ def annotate(df: DataFrame, fields: str, start: Callable[[], Callable[[list[str]
         work = start()
         for part in slices(batches, text):
             texts = [t or "" for t in part.column(text).to_pylist()]
-            made = [pa.array(x, type=t) for x, t in zip(work(texts), types, strict=True)]
+            made = [x.cast(t) if isinstance(x, pa.Array) else pa.array(x, type=t)
+                    for x, t in zip(work(texts), types, strict=True)]
             yield pa.RecordBatch.from_arrays(part.columns[:-1] + made, names=names)
 
     return (df.select(*[F.col(f"`{f.name}`") for f in kept], F.col(column).alias(text))
@@ -71,3 +72,10 @@ def pa_type(kind: T.DataType) -> pa.DataType:
     return {"string": pa.string(), "bigint": pa.int64(), "int": pa.int32(), "double": pa.float64(),
             "float": pa.float32(), "boolean": pa.bool_(), "binary": pa.binary()}[kind.simpleString()]
 
+
+
+def row_key() -> list[Column]:
+    """Columns that tell documents apart: the ID (the smallest number if null) and the digest
+    of the text. Rows that agree in both are repeats of one document."""
+    return [F.coalesce(F.col("doc_id").cast("long"), F.lit(-2**63)).alias("__id"),
+            F.xxhash64("text").alias("__digest")]
