@@ -32,8 +32,9 @@ from clinicflow.session import materialize
 END = b"\n"
 #: Words with kinds of their own besides the end, and kinds by ending for all others.
 NAMED, ENDINGS = 127, 64
-#: The most frequent words, whose counts every task gets.
-FREQUENT = 100_000
+#: Words that make up at least this part of all tokens are frequent, and every task gets their
+#: counts. There can be no more of them than its inverse, and are far fewer in real text.
+FREQUENT = 1 / 1_500_000
 #: Distinct words that a counting task holds before it passes their counts on.
 HELD = 300_000
 
@@ -92,8 +93,9 @@ class Vocabulary:
 
 
 def vocabulary(counts: DataFrame) -> Vocabulary:
-    """The vocabulary of a table of word counts; only ``FREQUENT`` words come to the driver."""
-    frequent = counts.orderBy(F.desc("seen"), "word").limit(FREQUENT).collect()
+    """The vocabulary of a table of word counts; only frequent words come to the driver."""
+    everything = counts.agg(F.sum("seen")).first()[0]
+    frequent = counts.where(F.col("seen") >= FREQUENT * everything).collect()
     known = {bytes(r.word): r.n for r in frequent}
     most = sorted(known, key=lambda w: (-known[w], w))
     named = {w: i for i, w in enumerate([END, *[w for w in most if w != END][:NAMED]])}
