@@ -94,7 +94,7 @@ class Vocabulary:
 
 def vocabulary(counts: DataFrame) -> Vocabulary:
     """The vocabulary of a table of word counts; only frequent words come to the driver."""
-    everything = counts.agg(F.sum("seen")).first()[0]
+    everything = counts.agg(F.sum("seen")).first()[0] or 0
     frequent = counts.where(F.col("seen") >= FREQUENT * everything).collect()
     known = {bytes(r.word): r.n for r in frequent}
     most = sorted(known, key=lambda w: (-known[w], w))
