@@ -26,7 +26,7 @@ from clinicflow.functions.times import format_24
 from clinicflow.operators import slots
 from clinicflow.operators.desk_lookups import match_id, resolve_appointment_values
 from clinicflow.operators.views import one_per_appointment
-from clinicflow.schemas import APPOINTMENT, BILLING, CONSULTATION, PAYMENT_METHODS
+from clinicflow.schemas import APPOINTMENT, BILLING, CONSULTATION, MOST_MONEY, PAYMENT_METHODS
 from clinicflow.session import materialize
 from clinicflow.sources import desk as desk_log
 from clinicflow.sources.tables import Clinic
@@ -254,6 +254,10 @@ def process_bills(desk: DataFrame, c: Clinic) -> Change:
     bad_amount = F.lit(False)
     for k in amounts:
         bad_amount = bad_amount | F.col(f"__{k}").isNull() | (F.col(f"__{k}") < 0)
+    # An amount or a sum that the billing table cannot hold is refused, not a failure of the job.
+    bad_amount = (bad_amount | (F.col("__discount") > MOST_MONEY) | F.coalesce(
+        F.col("__fee") + F.col("__medicine_charges") + F.col("__test_charges") > MOST_MONEY,
+        F.lit(False)))
     bad_method = F.coalesce(F.col("__paid"), F.lit(False)) & ~F.coalesce(
         F.col("payment_method").isin(*PAYMENT_METHODS), F.lit(False))
     e = (e.withColumn("__bad_amount", bad_amount).withColumn("__bad_method", bad_method)

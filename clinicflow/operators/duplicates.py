@@ -27,8 +27,6 @@ from pyspark.sql import types as T
 from clinicflow.session import materialize
 from clinicflow.sources.tables import Clinic
 
-MAX_ROUNDS = 100
-
 
 @F.pandas_udf(T.StringType())
 def fold_text(s: pd.Series) -> pd.Series:
@@ -72,7 +70,7 @@ def components(keys: DataFrame) -> DataFrame:
     links = materialize(keys.select("patient_id", "kind", "value"))
     labels = links.select("patient_id").distinct().withColumn("label", F.col("patient_id"))
     labels = materialize(labels)
-    for _ in range(MAX_ROUNDS):
+    while True:
         per_key = (links.join(labels, "patient_id")
                    .groupBy("kind", "value").agg(F.min("label").alias("key_label")))
         new = (links.join(per_key, ["kind", "value"])
@@ -83,7 +81,6 @@ def components(keys: DataFrame) -> DataFrame:
         labels = materialize(step.select("patient_id", "label"))
         if step.where("__moved").isEmpty():
             return labels.withColumnRenamed("label", "cluster_id")
-    raise RuntimeError("label propagation did not settle")
 
 
 def duplicate_patient_candidates(c: Clinic) -> DataFrame:

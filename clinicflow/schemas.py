@@ -6,6 +6,8 @@ validators and change jobs agree on one definition.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import types as T
 
 S = T.StringType()
@@ -114,6 +116,9 @@ LENGTHS = {
 }
 
 # Allowed values (case-sensitive) of the enumerated columns.
+# The largest amount that the money columns hold.
+MOST_MONEY = Decimal("99999999.99")
+
 DAYS = ["Mon", "Tue", "Wed", "Thu", "Fri", "Sat", "Sun"]
 DOCTOR_STATUSES = ["Active", "Inactive"]
 GENDERS = ["Male", "Female", "Other"]
