@@ -154,14 +154,72 @@ def export_table(df: DataFrame, target: str, order: list[str],
     return back.fillna("")
 
 
-def export_report(report: DataFrame, target: str, labels: list[str],
-                  order: str = "position") -> DataFrame:
-    """Write a report under its display labels, in ``order`` (which is not written); the
-    format follows the target's extension. Returns the rows read back."""
-    cols = [c for c in report.columns if c != order]
-    labelled = report.select(F.col(order).alias("__order"),
-                             *[F.col(c).alias(label) for c, label in zip(cols, labels)])
-    return export_table(labelled, target, ["__order"], columns=labels, lower=False)
+#: Name, title and column labels of the clinic's reports.
+REPORTS = {
+    "doctor_appointment_count": ("DOCTOR-WISE APPOINTMENT COUNT", [
+        "Doctor ID", "Doctor Name", "Specialization", "Total Appointments"]),
+    "city_patient_count": ("CITY-WISE PATIENT COUNT", ["City", "Total Patients"]),
+    "doctor_revenue": ("DOCTOR-WISE REVENUE REPORT", [
+        "Doctor ID", "Doctor Name", "Specialization", "Bill Count", "Revenue"]),
+    "daily_summary": ("DAILY APPOINTMENT SUMMARY", ["Date", "Status", "Total"]),
+    "weekly_timetable": ("DOCTOR AVAILABILITY WEEKLY REPORT", [
+        "Day", "Session", "Room", "Start", "End", "Doctor ID", "Doctor Name", "Specialization",
+        "Max", "Status"]),
+}
+#: The timetable's report leaves out two columns of its query.
+TIMETABLE_COLUMNS = ["position", "day_name", "session_type", "room_no", "start_time", "end_time",
+                     "doctor_id", "doctor_name", "specialization", "max_patients", "status"]
+
+
+def _plain_value(c: Column, dtype: T.DataType) -> Column:
+    """A value as text: NULL '', decimals without trailing zeros."""
+    text = export_text(c, dtype)
+    if isinstance(dtype, T.DecimalType):
+        text = F.regexp_replace(text, r"\.?0+$", "") if dtype.scale else text
+    return F.coalesce(text, F.lit(""))
+
+
+def csv_report_lines(report: DataFrame, labels: list[str]) -> DataFrame:
+    """The labels, then one line per row; values with a comma, quote or line break are quoted."""
+    def quoted(v: Column) -> Column:
+        return F.when(v.rlike('[,"\r\n]'), F.concat(
+            F.lit('"'), F.replace(v, F.lit('"'), F.lit('""')), F.lit('"'))).otherwise(v)
+
+    cells = [quoted(_plain_value(F.col(f.name), f.dataType))
+             for f in report.schema if f.name != "position"]
+    head = report.sparkSession.createDataFrame([(1, ",".join(labels))], "line_no long, line string")
+    return head.unionByName(report.select((F.col("position") + 1).alias("line_no"),
+                                          F.concat_ws(",", *cells).alias("line")))
+
+
+def json_report_lines(report: DataFrame, labels: list[str]) -> DataFrame:
+    """One JSON object per row with the labels as keys; numbers are unquoted."""
+    parts = []
+    for f, label in zip([f for f in report.schema if f.name != "position"], labels, strict=True):
+        value = _plain_value(F.col(f.name), f.dataType)
+        text = F.to_json(F.array(value))
+        text = F.substring(text, F.lit(2), F.length(text) - 2)  # without the array's brackets
+        if isinstance(f.dataType, T.NumericType):
+            text = F.when(F.col(f.name).isNull(), text).otherwise(value)
+        parts.append(F.concat(F.lit(f'"{label}":'), text))
+    return report.select(F.col("position").alias("line_no"),
+                         F.concat(F.lit("{"), F.concat_ws(",", *parts), F.lit("}")).alias("line"))
+
+
+def export_reports(reports: dict[str, DataFrame], target: str) -> DataFrame:
+    """Write each report (by its name in ``REPORTS``) as fixed-width text, CSV and JSON Lines to
+    ``target``/<name>.<format>; return all lines: report, format, line_no, line."""
+    out = None
+    for name, report in reports.items():
+        title, labels = REPORTS[name]
+        for kind, lines in (("txt", fixed_width_lines(report, title, labels)),
+                            ("csv", csv_report_lines(report, labels)),
+                            ("json", json_report_lines(report, labels))):
+            write_lines(lines, f"{target}/{name}.{kind}")
+            lines = lines.select(F.lit(name).alias("report"), F.lit(kind).alias("format"),
+                                 F.col("line_no").cast("long").alias("line_no"), "line")
+            out = lines if out is None else out.unionByName(lines)
+    return out
 
 
 def read_pipe_text(spark: SparkSession, path: str, names: list[str]) -> DataFrame:

@@ -484,3 +484,37 @@ SELECT row_number() OVER (ORDER BY {SESSION_ORDER_SQL.replace('day_name', 's.day
        s.doctor_id, d.doctor_name, d.doctor_licence_no, s.specialization, s.max_patients, s.status
 FROM availability s JOIN doctor d ON d.doctor_id = s.doctor_id
 """
+
+
+# ---------------------------------------------------------------- follow-ups
+EXTRACTED = dt.date(2026, 6, 22)
+
+
+def overdue_follow_ups(c: Clinic, today: dt.date = EXTRACTED) -> DataFrame:
+    """Patients told to come back before ``today`` who have no later appointment that is not
+    cancelled, with any doctor: whom the desk should call."""
+    # A patient's last booked date answers for every consultation of that patient.
+    last = (c.appointment.where(~F.col("status").eqNullSafe("Cancelled"))
+            .groupBy("patient_id").agg(F.max("appointment_date").alias("__last")))
+    due = (c.consultation.where(F.col("follow_up_date") < F.lit(today))
+           .select("consultation_id", "appointment_id", "follow_up_date")
+           .join(c.appointment.select("appointment_id", "patient_id", "doctor_id",
+                                      "appointment_date"), "appointment_id")
+           .join(last, "patient_id", "left")
+           .where(F.col("__last").isNull() | (F.col("__last") <= F.col("appointment_date"))))
+    return (due.join(c.patient.select("patient_id", "patient_name", "phone"), "patient_id")
+            .join(c.doctor.select("doctor_id", "doctor_name"), "doctor_id")
+            .select("consultation_id", "patient_id", "patient_name", "phone", "doctor_name",
+                    "follow_up_date", F.datediff(F.lit(today), "follow_up_date")
+                    .alias("days_overdue")))
+
+
+OVERDUE_FOLLOW_UPS_SQL = """
+SELECT n.consultation_id, a.patient_id, p.patient_name, p.phone, d.doctor_name, n.follow_up_date,
+       CAST(DATE '2026-06-22' - n.follow_up_date AS INTEGER) AS days_overdue
+FROM consultation n JOIN appointment a USING (appointment_id)
+JOIN patient p ON p.patient_id = a.patient_id JOIN doctor d ON d.doctor_id = a.doctor_id
+WHERE n.follow_up_date < DATE '2026-06-22' AND NOT EXISTS (
+    SELECT 1 FROM appointment b WHERE b.patient_id = a.patient_id
+    AND b.appointment_date > a.appointment_date AND b.status IS DISTINCT FROM 'Cancelled')
+"""

@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from clinicflow.operators import (audits, changes, desk_lookups, exports, imports, patches,
                                   quality, registry, removals, reports, slots, views)
 from clinicflow.session import new_run_dir
-from clinicflow.sources import uploads
+from clinicflow.sources import uploads, workbooks
 from clinicflow.plans.publish import run_and_publish
 from clinicflow.sources import desk
-from clinicflow.sources.tables import read_clinic, read_table
+from clinicflow.sources.tables import read_clinic, read_table, table_path
 
 
 def _clinic(spark: SparkSession, folder: str):
@@ -468,3 +468,21 @@ def run_session_overlaps(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_appointment_time_mismatch(spark: SparkSession, folder: str) -> DataFrame:
     return audits.appointment_time_mismatch(_clinic(spark, folder))
+
+
+def run_export_report(spark: SparkSession, folder: str) -> DataFrame:
+    c = _clinic(spark, folder)
+    made = {"doctor_appointment_count": reports.doctor_appointment_count(c),
+            "city_patient_count": reports.city_patient_count(c),
+            "doctor_revenue": reports.doctor_revenue(c),
+            "daily_summary": reports.daily_summary(c),
+            "weekly_timetable": views.weekly_timetable(c).select(*exports.TIMETABLE_COLUMNS)}
+    return exports.export_reports(made, new_run_dir(spark, "reports"))
+
+
+def run_overdue_follow_ups(spark: SparkSession, folder: str) -> DataFrame:
+    return views.overdue_follow_ups(_clinic(spark, folder))
+
+
+def run_read_workbooks(spark: SparkSession, folder: str) -> DataFrame:
+    return workbooks.uploaded_workbooks(spark.read.parquet(table_path(folder, "workbook_file")))

@@ -13,6 +13,7 @@ import io
 import posixpath
 import re
 import zipfile
+import zlib
 from collections.abc import Iterator
 from xml.etree import ElementTree
 
@@ -62,6 +63,7 @@ def sheet_rows(content: bytes) -> list[list[str | None]]:
     rows = []
     for row in sheet.iter(f"{{{NS['m']}}}row"):
         cells: dict[int, str | None] = {}
+        at = -1
         for c in row.findall("m:c", NS):
             kind, v = c.get("t"), c.find("m:v", NS)
             if kind == "s" and v is not None:
@@ -72,7 +74,10 @@ def sheet_rows(content: bytes) -> list[list[str | None]]:
                 value = "TRUE" if v.text == "1" else "FALSE"
             else:
                 value = v.text if v is not None else None
-            cells[_column(c.get("r"))] = value
+            # A cell without a reference stands right after the one before it.
+            ref = c.get("r")
+            at = _column(ref) if ref else at + 1
+            cells[at] = value
         width = max(cells) + 1 if cells else 0
         rows.append([cells.get(i) for i in range(width)])
     return rows
@@ -112,3 +117,23 @@ def read_workbooks(spark: SparkSession, path: str, pattern: str = "*.xlsx") -> D
     files = (spark.read.format("binaryFile").option("pathGlobFilter", pattern)
              .option("recursiveFileLookup", True).load(path).select("path", "content"))
     return files.mapInPandas(_batches, RECORD_SCHEMA)
+
+
+def _uploaded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    columns = ["file_id", "record_no", "header", "value", "readable"]
+    for pdf in batches:
+        for file_id, content in zip(pdf["file_id"], pdf["content"]):
+            try:
+                records = workbook_records(bytes(content or b""))
+            except (zipfile.BadZipFile, zlib.error, ElementTree.ParseError, EOFError, KeyError):
+                yield pd.DataFrame([(file_id, None, None, None, False)], columns=columns)
+                continue
+            yield pd.DataFrame([(file_id, no, h, v, True) for no, rec in enumerate(records, 1)
+                                for h, v in rec], columns=columns)
+
+
+def uploaded_workbooks(workbook_file: DataFrame) -> DataFrame:
+    """Records of uploaded workbooks: file_id, record_no, header, value and ``readable``. Files
+    that are no workbooks or broke off during upload give one row that is not readable."""
+    return workbook_file.select("file_id", "content").mapInPandas(
+        _uploaded, "file_id long, record_no int, header string, value string, readable boolean")

@@ -71,13 +71,20 @@ def test_fixed_width_layout(spark):
     assert lines[-1] == "Total Records: 2"
 
 
-def test_report_export_uses_display_labels(spark, folder):
-    from clinicflow.operators import reports
-    from clinicflow.sources.tables import read_clinic
-    report = reports.doctor_revenue(read_clinic(spark, folder))
-    labels = ["Doctor ID", "Doctor Name", "Specialization", "Bill Count", "Revenue"]
-    for fmt in ("csv", "txt"):
-        back = exports.export_report(report, f"{new_run_dir(spark, 'test-report')}/r.{fmt}",
-                                     labels)
-        assert back.columns == labels
-        assert back.count() == report.count()
+def test_reports_in_all_three_formats(spark):
+    from decimal import Decimal
+
+    rows = [(1, "D001", "Dr. Ann, \"A\"", None, 3, Decimal("1150.50")),
+            (2, "D002", "Dr. Zoë", "Skin", 0, Decimal("2000.00"))]
+    report = spark.createDataFrame(rows, "position long, doctor_id string, doctor_name string, "
+                                         "specialization string, bills long, revenue decimal(12,2)")
+    target = f"{new_run_dir(spark, 'test-report')}/all"
+    lines = {(r.format, r.line_no): r.line
+             for r in exports.export_reports({"doctor_revenue": report}, target).collect()}
+    assert lines["csv", 1] == "Doctor ID,Doctor Name,Specialization,Bill Count,Revenue"
+    assert lines["csv", 2] == 'D001,"Dr. Ann, ""A""",,3,1150.5'
+    assert lines["json", 1] == ('{"Doctor ID":"D001","Doctor Name":"Dr. Ann, \\"A\\"",'
+                                '"Specialization":"","Bill Count":3,"Revenue":1150.5}')
+    assert lines["json", 2].endswith('"Specialization":"Skin","Bill Count":0,"Revenue":2000}')
+    assert lines["txt", 1] == "DOCTOR-WISE REVENUE REPORT" and lines["txt", 8] == "Total Records: 2"
+    assert spark.read.text(f"{target}/doctor_revenue.csv").count() == 3
