@@ -36,6 +36,8 @@ class PieceEncoder:
             self.rules = json.load(file)
         if self.rules["model"]["end_of_word_suffix"] != END:
             raise ValueError(f"{path} is not a vocabulary with word ends")
+        # Spark runs a task on each core; threads of the library's own would only compete.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.library = Tokenizer.from_file(path)
         self.library.no_truncation()
         self.library.no_padding()
