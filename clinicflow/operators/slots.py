@@ -20,7 +20,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clinicflow.functions.ordering import weekday_name, with_position
@@ -196,14 +196,10 @@ SEARCH_COLUMNS = ["slot_date", "day_name", "time_24", "time_12", "token_no", "av
                   "start_time", "end_time", "max_patients"]
 
 
-def search_slots(c: Clinic, first: dt.date | None = None, last: dt.date | None = None,
-                 specialization: str | None = None, preferred_minutes: int | None = None,
-                 single_date: bool = False) -> DataFrame:
-    """Bookable slots, one per session and date, in date, time, room, session order.
-
-    The five desk modes are parameter choices: earliest (defaults), by specialization,
-    by date (``single_date``), by time (``preferred_minutes``), by date and time.
-    """
+def _offers(c: Clinic, first: dt.date | None = None, last: dt.date | None = None,
+            specialization: str | None = None, preferred_minutes: int | None = None,
+            single_date: bool = False) -> DataFrame:
+    """Bookable slots, one per session and date, not yet in order."""
     if single_date:
         first = first or SEARCH_START
         last = first
@@ -215,18 +211,36 @@ def search_slots(c: Clinic, first: dt.date | None = None, last: dt.date | None =
                                    "day_name", "doctor_id").join(
         c.doctor.select("doctor_id", "doctor_name"), "doctor_id")
     rules = session_rules(c.availability).select("availability_id", "s", "step")
-    out = (slots.join(rules, "availability_id").join(detail, "availability_id")
-           .withColumn("__m", token_time(F.col("token_no")))
-           .withColumn("time_12", format_12(F.col("__m")))
-           .withColumn("__mod", F.pmod(F.col("__m"), F.lit(1440))))
-    return with_position(out, ["slot_date", "__mod", "room_no", "availability_id"]).select(
+    return (slots.join(rules, "availability_id").join(detail, "availability_id")
+            .withColumn("__m", token_time(F.col("token_no")))
+            .withColumn("time_12", format_12(F.col("__m")))
+            .withColumn("__mod", F.pmod(F.col("__m"), F.lit(1440))))
+
+
+SEARCH_ORDER = ["slot_date", "__mod", "room_no", "availability_id"]
+
+
+def search_slots(c: Clinic, first: dt.date | None = None, last: dt.date | None = None,
+                 **search) -> DataFrame:
+    """Bookable slots, one per session and date, in date, time, room, session order.
+
+    The five desk modes are choices of ``search``: earliest (defaults), by ``specialization``,
+    by date (``first`` and ``single_date``), by time (``preferred_minutes``), by date and time.
+    """
+    return with_position(_offers(c, first, last, **search), SEARCH_ORDER).select(
         "position", *SEARCH_COLUMNS)
 
 
 def page_slots(c: Clinic, page: int = 2, **search) -> DataFrame:
-    """One page of five slots from the ordered search; a page past the end is empty."""
-    lo, hi = PAGE_SIZE * (page - 1) + 1, PAGE_SIZE * page
-    return search_slots(c, **search).where(F.col("position").between(lo, hi))
+    """One page of five slots from the ordered search; a page past the end is empty.
+
+    Each task keeps only the slots up to the page's end, so the rest is never sorted or moved.
+    """
+    before = PAGE_SIZE * (page - 1)
+    rows = _offers(c, **search).orderBy(*SEARCH_ORDER).offset(before).limit(PAGE_SIZE)
+    place = F.row_number().over(Window.orderBy(*SEARCH_ORDER))  # over the page's rows alone
+    return rows.withColumn("position", place.cast("long") + before).select(
+        "position", *SEARCH_COLUMNS)
 
 
 def full_session_dates(c: Clinic) -> DataFrame:

@@ -8,8 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clinicflow.operators import (audits, changes, desk_lookups, exports, imports, patches,
-                                  quality, registry, removals, reports, slots, views)
+from clinicflow.operators import (audits, changes, demand, desk_lookups, exports, imports, merges,
+                                  patches, patient_records, quality, registry, removals, reports,
+                                  slots, views)
 from clinicflow.session import new_run_dir
 from clinicflow.sources import uploads, workbooks
 from clinicflow.plans.publish import run_and_publish
@@ -486,3 +487,17 @@ def run_overdue_follow_ups(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_read_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     return workbooks.uploaded_workbooks(spark.read.parquet(table_path(folder, "workbook_file")))
+
+
+def run_forecast_daily_demand(spark: SparkSession, folder: str) -> DataFrame:
+    return demand.forecast_daily_demand(_clinic(spark, folder))
+
+
+def run_export_patient_records(spark: SparkSession, folder: str) -> DataFrame:
+    records = patient_records.patient_records(_clinic(spark, folder))
+    return patient_records.write_documents(records, f"{new_run_dir(spark, 'patient_records')}/json")
+
+
+def run_merge_duplicate_patients(spark: SparkSession, folder: str) -> DataFrame:
+    return run_and_publish(spark, merges.merge_duplicate_patients(_clinic(spark, folder)),
+                           "merge_duplicate_patients")

@@ -7,7 +7,8 @@ tables as the earlier jobs left them; within one form, entries apply in request
 as in the form's own job. After each segment the six tables and the segment's
 outcomes are written to the run folder and a commit marker follows; the next segment
 reads the written tables, so lineage never grows. Restarting with the same run
-folder resumes after the last committed segment.
+folder resumes after the last committed segment; what a stopped run left of the next one
+is written anew.
 
 Smaller segments follow the arrival order across different forms more closely (one
 entry per segment would be exact); larger segments run fewer jobs.
@@ -15,7 +16,6 @@ entry per segment would be exact); larger segments run fewer jobs.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +25,7 @@ from clinicflow.operators import changes, patches, registry, removals
 from clinicflow.operators.changes import Change
 from clinicflow.operators.desk_lookups import search_requests
 from clinicflow.schemas import CLINIC_TABLES
-from clinicflow.session import materialize
+from clinicflow.session import materialize, read_if_written
 from clinicflow.sources.tables import Clinic, read_clinic, read_table
 
 OUTCOME_SCHEMA = "request_seq long, form string, outcome string"
@@ -113,12 +113,9 @@ def _segment_entries(desk: DataFrame, step: Step) -> DataFrame:
     return e.select("request_seq")
 
 
-def _done(run: str) -> list[int]:
-    root = run[len("file:"):] if run.startswith("file:") else run
-    marks = os.path.join(root, "_committed")
-    if not os.path.isdir(marks):
-        return []
-    return sorted(int(n) for n in os.listdir(marks) if n.isdigit())
+def _done(spark: SparkSession, run: str) -> list[int]:
+    marks = read_if_written(spark, f"{run}/committed", "id long, segment int")
+    return [] if marks is None else sorted(r.segment for r in marks.select("segment").collect())
 
 
 def replay_desk_log(spark: SparkSession, folder: str, run: str, segments: int = 2,
@@ -135,7 +132,7 @@ def replay_desk_log(spark: SparkSession, folder: str, run: str, segments: int =
         return spark.createDataFrame([], OUTCOME_SCHEMA)
     lo, hi = bounds["lo"], bounds["hi"]
     width = (hi - lo) // segments + 1
-    done = _done(run)
+    done = _done(spark, run)
     c = read_clinic(spark, f"{run}/segment_{done[-1]:04d}" if done else folder)
     fresh = 0
     for k in range(segments):
@@ -159,12 +156,12 @@ def replay_desk_log(spark: SparkSession, folder: str, run: str, segments: int =
         outcomes.append(_unknown_updates(seg))
         path = f"{run}/segment_{k:04d}"
         for name in CLINIC_TABLES:
-            c.table(name).write.parquet(f"{path}/{name}.parquet")
+            c.table(name).write.mode("overwrite").parquet(f"{path}/{name}.parquet")
         out = outcomes[0]
         for o in outcomes[1:]:
             out = out.unionByName(o)
-        out.write.parquet(f"{path}/outcome")
-        spark.createDataFrame([(k,)], "segment int").write.parquet(f"{run}/_committed/{k}")
+        out.write.mode("overwrite").parquet(f"{path}/outcome")
+        spark.range(1).write.mode("overwrite").parquet(f"{run}/committed/segment={k}")
         c = read_clinic(spark, path)
     parts = [spark.read.schema(OUTCOME_SCHEMA).parquet(f"{run}/segment_{k:04d}/outcome")
              for k in range(segments)]
@@ -176,5 +173,5 @@ def replay_desk_log(spark: SparkSession, folder: str, run: str, segments: int =
 
 def final_tables(spark: SparkSession, run: str) -> Clinic:
     """The clinic tables after the last committed segment of a replay run."""
-    done = _done(run)
+    done = _done(spark, run)
     return read_clinic(spark, f"{run}/segment_{done[-1]:04d}")

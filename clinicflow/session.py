@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every clinic job relies on: ANSI arithmetic, UTC wall clock, AQE.
 DEFAULT_CONF = {
@@ -67,10 +67,18 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     root = checkpoint_root(spark).rstrip("/")
     if root.startswith("file:"):
         root = root[len("file:"):]
-    path = f"{root}/clinicflow-runs/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    return f"{root}/clinicflow-runs/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def read_if_written(spark: SparkSession, path: str, schema) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if nothing was written there yet. Any other
+    storage error is raised: taken for an empty table, it would make a job repeat its work."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
 
 
 def materialize(df, rebalance: bool = True):

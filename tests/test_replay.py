@@ -16,6 +16,8 @@ def test_replay_resumes_to_the_same_result(spark):
     full = {tuple(r) for r in replay_desk_log(spark, folder, whole, segments=2).collect()}
     stopped = new_run_dir(spark, "test-replay-stopped")
     assert replay_desk_log(spark, folder, stopped, segments=2, stop_after=1) is None
+    # What a run leaves that stops while it writes a segment.
+    spark.range(1).write.parquet(f"{stopped}/segment_0001/doctor.parquet")
     resumed = {tuple(r) for r in replay_desk_log(spark, folder, stopped, segments=2).collect()}
     assert resumed == full
     desk = read_clinic(spark, folder).desk_entry
