@@ -4,7 +4,8 @@ Known shapes are assignments to password-like names, access keys and long hexade
 numbers. The entropy scan looks at every longer unbroken string: a window slides over each
 run of one character class, character counts change by one in and one out, and a stretch
 where the Shannon entropy stays at or above the class's limit is reported, unless the
-allow-list knows the string as harmless.
+allow-list knows the string as harmless. Known shapes are taken out first, so that a secret
+right beside one is judged by itself.
 """
 
 from __future__ import annotations
@@ -56,30 +57,40 @@ def random_stretch(text: str, limit: float) -> tuple[int, int] | None:
     return None if first < 0 else (first, last)
 
 
+def blanked(text: str, spans: list[tuple[int, int]]) -> str:
+    """The text with spaces in place of the spans; all other characters keep their position."""
+    out, done = [], 0
+    for start, end in sorted(spans):
+        if end > done:
+            start = max(start, done)
+            out += [text[done:start], " " * (end - start)]
+            done = end
+    return "".join(out) + text[done:] if out else text
+
+
+def harmless(string: str) -> bool:
+    """Whether the allow-list knows the string, whatever signs stand around it."""
+    return any(p.fullmatch(s) for s in {string, string.strip("-_/.=+")} for p in ALLOWED)
+
+
 def find_secrets(text: str) -> list[tuple[str, int, int]]:
     """(kind, start, end) of every secret, by start and then kind; ends are exclusive."""
     found = []
     low = text.lower()
     if any(name in low for name in NAMES):
         found += [("assign", *m.span()) for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
-    runs = [(m.start(), m[0]) for m in CANDIDATE.finditer(text)]
-    for at, run in runs:
+    for at, run in [(m.start(), m[0]) for m in CANDIDATE.finditer(text)]:
         if "AKIA" in run:
             found += [("access", at + m.start(), at + m.end()) for m in ACCESS.finditer(run)]
         found += [("hex", at + m.start(), at + m.end()) for m in HEX.finditer(run)]
-    known = sorted((start, end) for _, start, end in found)
-    for at, run in runs:
-        if any(p.fullmatch(run) for p in ALLOWED):
-            continue
-        for kind, (pattern, limit) in CLASSES.items():
+    for kind, (pattern, limit) in CLASSES.items():
+        rest = blanked(text, [s[1:] for s in found])
+        for at, run in [(m.start(), m[0]) for m in CANDIDATE.finditer(rest)]:
+            if harmless(run):
+                continue
             for m in pattern.finditer(run):
-                if any(p.fullmatch(m[0]) for p in ALLOWED):
-                    continue
-                if hit := random_stretch(m[0], limit):
-                    start, end = at + m.start() + hit[0], at + m.start() + hit[1]
-                    if not any(a < end and start < b for a, b in known):
-                        found.append((kind, start, end))
-                        known.append((start, end))
+                if not harmless(m[0]) and (hit := random_stretch(m[0], limit)):
+                    found.append((kind, at + m.start() + hit[0], at + m.start() + hit[1]))
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
