@@ -30,13 +30,16 @@ WINDOW = 20
 #: Character classes of the entropy scan, with the bits per character that count as random.
 CLASSES = {"entropy_hex": (re.compile("[0-9a-fA-F]{20,}"), 3.0),
            "entropy_base64": (re.compile("[A-Za-z0-9+/_=-]{20,}"), 3.9)}
-#: Strings that are never secrets: no digit or no letter, UUIDs, dates and versions, words
-#: joined by signs, counted-up alphabets, and placeholders.
+#: Strings that are never secrets: no digit or no letter, UUIDs, dates and versions, and words
+#: joined by signs.
 ALLOWED = [re.compile(p) for p in (
     r"[^0-9]*", r"[^A-Za-z]*",
     r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}",
-    r"([A-Za-z]+|[0-9]{1,4})([-_/.=+]+([A-Za-z]+|[0-9]{1,4}))+",
-    r"(?i).*(0123456789|abcdefgh|example|placeholder|xxxx).*")]
+    r"([A-Za-z]+|[0-9]{1,4})([-_/.=+]+([A-Za-z]+|[0-9]{1,4}))+")]
+#: Counted-up alphabets and placeholders. They make the letters and digits around them harmless,
+#: up to the next sign, but not the rest of a path. One sample key of many manuals has signs.
+PLACEHOLDERS = ("0123456789", "abcdefgh", "example", "placeholder", "xxxx")
+ELEMENT = re.compile("wJalrXUtnFEMI/K7MDENG/bPxRfiCY[A-Za-z]*|[A-Za-z0-9]+")
 WEIGHT = [0.0] + [n * log2(n) for n in range(1, WINDOW + 1)]
 
 
@@ -83,8 +86,12 @@ def find_secrets(text: str) -> list[tuple[str, int, int]]:
         if "AKIA" in run:
             found += [("access", at + m.start(), at + m.end()) for m in ACCESS.finditer(run)]
         found += [("hex", at + m.start(), at + m.end()) for m in HEX.finditer(run)]
+    samples = []
+    if any(word in low for word in PLACEHOLDERS):
+        samples = [m.span() for m in ELEMENT.finditer(text)
+                   if any(word in m[0].lower() for word in PLACEHOLDERS)]
     for kind, (pattern, limit) in CLASSES.items():
-        rest = blanked(text, [s[1:] for s in found])
+        rest = blanked(text, samples + [s[1:] for s in found])
         for at, run in [(m.start(), m[0]) for m in CANDIDATE.finditer(rest)]:
             if harmless(run):
                 continue
