@@ -18,10 +18,12 @@ from clinicflow.llm.texts import annotate, read_table
 
 BLANKS = " \t\n\v\f\r"
 SYMBOLS = "#*$%&|<>"
-#: Largest share of a text's word characters that may lie in repeated runs of so many words.
-RUN_LIMITS = {5: 0.30, 6: 0.28, 8: 0.26, 10: 0.25}
-#: Largest share of word characters in lines that repeat an earlier line.
-LINE_LIMIT = 0.30
+#: Largest share of a text's word characters that may lie in repeated runs of so many words. The
+#: longer a run, the less likely it repeats by chance; all are stricter than the base rule.
+RUN_LIMITS = {5: 0.15, 6: 0.14, 8: 0.12, 10: 0.10}
+#: Largest share of word characters in lines that repeat an earlier line. The first copy does not
+#: count here, so this is as strict as the limit of the longest runs.
+LINE_LIMIT = 0.05
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 FIELDS = ("n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, "
