@@ -1,7 +1,7 @@
 """Toxicity by compression distance.
 
-Two zstandard dictionaries are trained: one on ordinary text, one on what is typical of toxic
-text. A window of words that the toxic dictionary helps to compress shorter than the ordinary
+Two zstandard dictionaries are trained: one on the words of ordinary text, one on the words and
+phrases that are typical of toxic text. A window of words that the toxic dictionary helps to compress shorter than the ordinary
 one does is near toxic text. A document's score comes from its strongest windows, on a scale
 calibrated with labelled documents that the dictionaries have not seen.
 """
@@ -9,6 +9,7 @@ calibrated with labelled documents that the dictionaries have not seen.
 from __future__ import annotations
 
 from collections import defaultdict
+from math import log
 
 import numpy as np
 import zstandard
@@ -22,6 +23,8 @@ from clinicflow.llm.texts import annotate, read_table
 #: Labelled documents of each class to learn from, at most.
 SAMPLE = 3000
 WINDOW = 8
+#: Words of the longest phrases that the toxic dictionary is trained on.
+PHRASE = 4
 ORDINARY_BYTES, TOXIC_BYTES = 8192, 4096
 #: Bytes that a toxic dictionary must save at least for a window to count as near toxic text.
 NEAR = 4
@@ -36,19 +39,48 @@ def windows(text: str) -> list[bytes]:
     return [b" %b " % b" ".join(words[i:i + WINDOW]) for i in range(0, len(words), WINDOW)]
 
 
-def settings(texts: list[str]) -> dict[bytes, int]:
-    """How many different words come before each word. Copied passages count once."""
-    before = defaultdict(set)
-    for text in texts:
-        words = text.lower().encode().split()
-        for a, b in zip(words, words[1:]):
-            if len(before[b]) < 200:
-                before[b].add(a)
-    return {w: len(s) for w, s in before.items()}
+def settings(texts: list[str], least: int = 1, longest: int = PHRASE,
+             among: dict[bytes, int] | None = None) -> dict[bytes, int]:
+    """How many different words come before each phrase of up to ``longest`` words, if at least
+    ``least`` do. Copied passages count once. ``among`` names the phrases to look at."""
+    split = [text.lower().encode().split() for text in texts]
+    out = {}
+    for size in range(1, longest + 1):
+        before = defaultdict(set)
+        for words in split:
+            for i in range(1, len(words) - size + 1):
+                # What comes before a phrase also comes before its beginning.
+                if among is None and size > 1 and b" ".join(words[i:i + size - 1]) not in out:
+                    continue
+                phrase = b" ".join(words[i:i + size])
+                if among is None or phrase in among:
+                    before[phrase].add(words[i - 1])
+        out |= {p: len(s) for p, s in before.items() if len(s) >= least}
+    return out
+
+
+def typical(toxic: dict[bytes, int], usual: dict[bytes, int], n_toxic: int, n_usual: int
+            ) -> dict[bytes, int]:
+    """The words and phrases that mark toxic text, by their settings in so many texts each.
+
+    There are so many phrases that some occur in toxic text alone by chance; those do not count,
+    nor do phrases that are mostly a setting of a typical word.
+    """
+    ratio = 20 * n_toxic / max(n_usual, 1)
+    chance = log(100 * len(toxic) + 1) / log(1 + n_usual / max(n_toxic, 1)) if n_usual else 0
+    found = {p: n for p, n in toxic.items()
+             if n > ratio * (usual.get(p, 0) + 0.2) and (b" " not in p or n > chance)}
+
+    def parts(phrase: bytes) -> list[bytes]:
+        words = phrase.split(b" ")
+        return [b" ".join(words[i:j]) for i in range(len(words))
+                for j in range(i + 1, len(words) + 1)]
+
+    return {p: n for p, n in found.items() if all(found.get(q, 0) <= 2 * n for q in parts(p))}
 
 
 def dictionary(counts: dict[bytes, int], size: int) -> bytes:
-    """Content of a zstandard dictionary trained on words, each as often as it counts."""
+    """Content of a zstandard dictionary trained on phrases, each as often as it counts."""
     samples = [b" %b " % w for w, n in sorted(counts.items()) for _ in range(min(n, 50))]
     order = np.random.default_rng(3).permutation(len(samples))[:100_000]
     try:
@@ -98,13 +130,11 @@ def fit(texts: list[str], label: np.ndarray) -> Distance:
     """Train the dictionaries on half of the texts and calibrate on the others."""
     half = np.arange(len(texts)) % 2 == 0
     of = lambda c: [texts[i] for i in np.flatnonzero(half & (label == c))]
-    usual, toxic = settings(of(0)), settings(of(1))
-    least = max(3, len(of(1)) // 150)
-    ratio = 20 * len(of(1)) / max(len(of(0)), 1)
-    typical = {w: n for w, n in toxic.items()
-               if n >= least and n > ratio * (usual.get(w, 0) + 0.2)}
-    distance = Distance(dictionary({w: n for w, n in usual.items() if n >= 3}, ORDINARY_BYTES),
-                        dictionary(typical, TOXIC_BYTES), np.zeros(4))
+    toxic = settings(of(1), max(3, len(of(1)) // 150))
+    usual = settings(of(0), among=toxic)
+    distance = Distance(dictionary(settings(of(0), 3, longest=1), ORDINARY_BYTES),
+                        dictionary(typical(toxic, usual, len(of(1)), len(of(0))), TOXIC_BYTES),
+                        np.zeros(4))
     rest = np.flatnonzero(~half)
     features = distance.features([texts[i] for i in rest])
     truth = label[rest]
