@@ -30,15 +30,15 @@ from clinicflow.llm.texts import read_table, slices
 
 GRAM = 12
 #: Bytes of text in each part of the data.
-PART_BYTES = 4_000_000
+PART_BYTES = 2_000_000
 #: Bytes in a suffix array, but for one longer piece.
-SHARD_BYTES = 4_000_000
-#: Windows in a piece at most.
-PIECE = 64
+SHARD_BYTES = 2_000_000
 #: Bytes of pieces that a task holds before it sends them off.
-HELD_BYTES = 64_000_000
+HELD_BYTES = 32_000_000
+#: Bytes of text that it cuts up together.
+SLICE_BYTES = 1_500_000
 #: Documents in the sample for frequent anchors, and the share of them that makes an anchor frequent.
-SAMPLE, FREQUENT = 20_000, 1 / 400
+SAMPLE, FREQUENT = 20_000, 1 / 50
 
 PIECES = np.dtype([("doc", "<i8"), ("start", "<u4"), ("size", "u1"), ("anchor", "u1")])
 SPANS = np.dtype([("doc", "<i8"), ("start", "<u4"), ("size", "<u4"), ("check", "<u4")])
@@ -81,21 +81,24 @@ def cut(data: np.ndarray, ends: np.ndarray, frequent: np.ndarray) -> tuple[np.nd
     single = np.flatnonzero(inside & np.isin(key, frequent)) if len(frequent) else np.zeros(0, int)
     key[single] = window_codes(words, single)
     first = inside & np.concatenate([[True], (key[1:] != key[:-1]) | ~inside[:-1]])
-    starts = np.flatnonzero(first)
     last = inside & np.concatenate([first[1:] | ~inside[1:], [True]])
-    runs = np.flatnonzero(last) + 1 - starts
-    # Long runs, as of one letter over and over, make several pieces.
-    parts = -(-runs // PIECE)
-    inner = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
-    place = np.repeat(starts, parts) + PIECE * inner
-    size = np.minimum(np.repeat(starts + runs, parts) - place, PIECE) + LENGTH - 1
-    anchor = np.zeros(len(place), np.int64)
-    own = np.ones(len(place), bool)
-    for k in range(LENGTH - GRAM + 1):
-        hit = own & (codes[place + k] == key[place])
-        anchor[hit] = k
-        own &= ~hit
-    return place, size, key[place], anchor
+    start = np.flatnonzero(first)
+    left = np.flatnonzero(last) + 1 - start
+    pieces = []
+    while len(start):
+        # The last place of the anchor in the first window; all windows up to there hold it.
+        anchor = np.minimum(left, LENGTH - GRAM + 1) - 1
+        for k in range(LENGTH - GRAM + 1):
+            anchor[codes[start + k] == key[start]] = k
+        windows = np.minimum(left, anchor + 1)
+        pieces.append((start, windows + LENGTH - 1, key[start], anchor))
+        more = left > windows
+        start, left = (start + windows)[more], (left - windows)[more]
+    if not pieces:
+        return tuple(np.zeros(0, t) for t in (np.int64, np.int64, np.uint64, np.int64))
+    place, size, key, anchor = map(np.concatenate, zip(*pieces))
+    order = np.argsort(place)
+    return place[order], size[order], key[order], anchor[order]
 
 
 def joined(data: np.ndarray, place: np.ndarray, size: np.ndarray) -> np.ndarray:
@@ -111,6 +114,19 @@ def as_binary(data: np.ndarray, size: np.ndarray) -> pa.Array:
                                  [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(data))])
 
 
+def pack_rows(rows: np.ndarray) -> bytes:
+    """``PIECES`` rows so that they compress well: IDs as differences, first bytes first."""
+    rows = rows.copy()
+    rows["doc"] = np.diff(rows["doc"], prepend=0)
+    return rows.view(np.uint8).reshape(len(rows), -1).T.tobytes()
+
+
+def unpack_rows(raw: bytes) -> np.ndarray:
+    rows = np.frombuffer(raw, np.uint8).reshape(PIECES.itemsize, -1).T.copy().view(PIECES)[:, 0]
+    rows["doc"] = np.cumsum(rows["doc"])
+    return rows
+
+
 def spans_of(doc: np.ndarray, start: np.ndarray, texts: list) -> np.ndarray:
     """Spans with the texts they cover; the check tells rows with the same ID apart."""
     out = np.zeros(len(doc), SPANS)
@@ -128,7 +144,7 @@ def text_pieces(docs: DataFrame, parts: int, frequent: np.ndarray) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple] = []
         size = 0
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", SLICE_BYTES):
             batch = batch.sort_by("doc")
             texts = [t.encode() for t in batch["text"].to_pylist()]
             held.append(sorted_pieces(batch["doc"].to_numpy(), texts, parts, frequent))
@@ -173,7 +189,7 @@ def packed(held: list[tuple], parts: int) -> pa.RecordBatch:
     """One row for each part with what several ``sorted_pieces`` have for it."""
     press = zstandard.ZstdCompressor(level=3).compress
     spans = np.array_split(np.concatenate([h[4] for h in held]), parts)
-    rows = [(press(b"".join(h[1][h[2][p]:h[2][p + 1]].tobytes() for h in held)),
+    rows = [(press(pack_rows(np.concatenate([h[1][h[2][p]:h[2][p + 1]] for h in held]))),
              press(b"".join(h[0][h[3][p]:h[3][p + 1]].tobytes() for h in held)),
              spans[p].tobytes()) for p in range(parts)]
     return pa.RecordBatch.from_arrays(
@@ -215,18 +231,35 @@ def least_owners(distinct: pa.Array, owner: np.ndarray, shard_bytes: int) -> tup
     return least, begins
 
 
+def in_several(pieces: np.ndarray, data: np.ndarray, begin: np.ndarray) -> np.ndarray:
+    """Whether a window of each piece could stand in another document, too.
+
+    A window holds its piece's anchor and half or more of what is left of it lies on one side.
+    So that half, with the anchor, must stand in several documents.
+    """
+    size, anchor = pieces["size"].astype(np.int64), pieces["anchor"].astype(np.int64)
+    side = (LENGTH - GRAM) // 2
+    out = np.zeros(len(pieces), bool)
+    for first in (anchor - side, anchor):
+        own = np.flatnonzero((first >= 0) & (first + side + GRAM <= size))
+        if not len(own):
+            continue
+        width = np.full(len(own), side + GRAM)
+        code = as_binary(joined(data, begin[own] + first[own], width), width).dictionary_encode()
+        code, doc = code.indices.to_numpy(), pieces["doc"][own]
+        low, high = np.full(len(own), 2**63 - 1), np.full(len(own), -2**63)
+        np.minimum.at(low, code, doc)
+        np.maximum.at(high, code, doc)
+        out[own] |= (low < high)[code]
+    return out
+
+
 def repeated_spans(pieces: np.ndarray, texts: bytes, shard_bytes: int) -> np.ndarray:
     """Spans of the pieces of one part that repeat windows of smaller IDs."""
     size = pieces["size"].astype(np.int64)
     data = np.frombuffer(texts, np.uint8)
     begin = np.cumsum(size) - size
-    at = begin + pieces["anchor"]
-    grams = np.lib.stride_tricks.sliding_window_view(data, GRAM)[at] if len(at) else np.zeros((0, GRAM))
-    anchor = as_binary(grams.reshape(-1), np.full(len(at), GRAM)).dictionary_encode().indices.to_numpy()
-    low, high = np.full(anchor.max(initial=-1) + 1, 2**63 - 1), np.full(anchor.max(initial=-1) + 1, -2**63)
-    np.minimum.at(low, anchor, pieces["doc"])
-    np.maximum.at(high, anchor, pieces["doc"])
-    shared = (low < high)[anchor]  # nothing can repeat under an anchor of one document
+    shared = in_several(pieces, data, begin)
     if not shared.any():
         return np.zeros(0, SPANS)
     pieces, size, begin = pieces[shared], size[shared], begin[shared]
@@ -253,7 +286,7 @@ def frequent_anchors(docs: DataFrame, n_docs: int) -> np.ndarray:
     every = n_docs // SAMPLE + 1
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", SLICE_BYTES):
             texts = [t.encode() for t in batch["text"].to_pylist()]
             ends = np.cumsum([*map(len, texts)])
             place, _, key, _ = cut(np.frombuffer(b"".join(texts), np.uint8), ends, np.zeros(0))
@@ -288,8 +321,8 @@ def find_repeats(docs: DataFrame, part_bytes: int = PART_BYTES,
 
     def search(group: pa.Table) -> pa.Table:
         unpack = zstandard.ZstdDecompressor().decompress
-        pieces = b"".join(map(unpack, group["pieces"].to_pylist()))
-        found = repeated_spans(np.frombuffer(pieces, PIECES),
+        pieces = [unpack_rows(unpack(x)) for x in group["pieces"].to_pylist()]
+        found = repeated_spans(np.concatenate(pieces),
                                b"".join(map(unpack, group["texts"].to_pylist())), shard_bytes)
         spans = np.concatenate([found, np.frombuffer(b"".join(group["spans"].to_pylist()), SPANS)])
         home = np.mod(spans["doc"], parts)
@@ -305,22 +338,35 @@ def find_repeats(docs: DataFrame, part_bytes: int = PART_BYTES,
     schema = T.StructType([*(f for f in docs.schema if f.name in columns), *T.StructType.fromDDL(
         "removed array<struct<start:bigint,end:bigint>>, kept binary")])
 
+    def press(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        small = zstandard.ZstdCompressor(level=3).compress
+        for batch in batches:
+            texts = [t and small(t.encode()) for t in batch["text"].to_pylist()]
+            at = batch.schema.get_field_index("text")
+            yield batch.set_column(at, "text", pa.array(texts, pa.binary()))
+
     def apply(texts: pa.Table, found: pa.Table) -> pa.Table:
+        unpack = zstandard.ZstdDecompressor().decompress
         spans = np.frombuffer(b"".join(found["spans"].to_pylist()), SPANS)
         spans = spans[np.lexsort((spans["start"], spans["doc"]))]
         ids = texts["__doc"].to_numpy()
         low, high = (np.searchsorted(spans["doc"], ids, side).tolist() for side in ("left", "right"))
-        made = [without(t.encode() if t else b"", spans[a:b])
+        texts = texts.set_column(columns.index("text"), "text", pa.array(
+            [t and unpack(t).decode() for t in texts["text"].to_pylist()], pa.string()))
+        made = [without((t or "").encode(), spans[a:b])
                 for t, a, b in zip(texts["text"].to_pylist(), low, high)]
         return pa.table([*(texts[c] for c in columns),
                          pa.array([m[0] for m in made], pa.list_(pa.struct(
                              [("start", pa.int64()), ("end", pa.int64())]))),
-                         pa.array([m[1] for m in made], pa.binary())], [*columns, "removed", "kept"])
+                         pa.array([m[1] for m in made], pa.binary())],
+                        [*columns, "removed", "kept"])
 
     key = F.coalesce(F.col("doc_id").cast("long"), F.lit(-2**63))
-    return (docs.select(*[F.col(f"`{c}`") for c in columns], key.alias("__doc"),
-                        F.pmod(key, F.lit(parts)).cast("int").alias("__home")).groupBy("__home")
-            .cogroup(spans.groupBy("home")).applyInArrow(apply, schema))
+    keyed = docs.select(*[F.col(f"`{c}`") for c in columns], key.alias("__doc"),
+                        F.pmod(key, F.lit(parts)).cast("int").alias("__home"))
+    pressed = keyed.mapInArrow(press, T.StructType([
+        T.StructField("text", T.BinaryType()) if f.name == "text" else f for f in keyed.schema]))
+    return (pressed.groupBy("__home").cogroup(spans.groupBy("home")).applyInArrow(apply, schema))
 
 
 def without(text: bytes, spans: np.ndarray) -> tuple[list[dict], bytes]:
