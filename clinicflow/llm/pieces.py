@@ -5,13 +5,15 @@ from __future__ import annotations
 import json
 import os
 import re
+from itertools import chain, islice
 
 import regex
 from tokenizers import Tokenizer
 
 END = "</w>"
-#: Pieces of text whose ids a Python worker remembers.
-REMEMBERED = 800_000
+#: Pieces of text whose ids a Python worker remembers, and how many it keeps when they are more.
+#: Those that it met first are kept, since frequent ones come early.
+REMEMBERED, KEPT = 1_000_000, 500_000
 #: Up to here (Latin letters) Python's lower() and character classes are those of the
 #: tokenizer's own text rules, and composed forms are stable. White space is the same but for
 #: four control characters.
@@ -45,7 +47,6 @@ class PieceEncoder:
             self.rules["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
         self.special = {t["content"]: t["id"] for t in self.rules["added_tokens"]}
         self.special_pattern = re.compile("|".join(map(re.escape, self.special)) or "(?!)")
-        self.words: dict[str, bytes] = {}
         self.pieces: dict[str, bytes] = {}
 
     def new_words(self, words: list[str]) -> list[bytes]:
@@ -57,22 +58,22 @@ class PieceEncoder:
         raise NotImplementedError
 
     def _learn(self, pieces: list[str]) -> None:
+        """Remember new pieces. A word is a piece, too."""
+        known = self.pieces
         split = list(map(self.pattern.findall, pieces))
-        words = self.words
-        new = list({w for ws in split for w in ws if w not in words})
+        new = list(set(chain.from_iterable(split)).difference(known))
         if new:
-            words.update(zip(new, self.new_words(new), strict=True))
-        for piece, ws in zip(pieces, split, strict=True):
-            self.pieces[piece] = (words[ws[0]] if len(ws) == 1
-                                  else b"".join(map(words.__getitem__, ws)))
+            known.update(zip(new, self.new_words(new), strict=True))
+        for piece, words in zip(pieces, split, strict=True):
+            if len(words) != 1 or words[0] != piece:
+                known[piece] = b"".join(map(known.__getitem__, words))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian 32-bit numbers."""
         cut = [None if BEYOND_LATIN.search(t) or self.special_pattern.search(t)
                else t.lower().split() for t in texts]
         if len(self.pieces) > REMEMBERED:
-            self.pieces.clear()
-            self.words.clear()
-        self._learn([p for p in set().union(*filter(None, cut)) if p not in self.pieces])
+            self.pieces = dict(islice(self.pieces.items(), KEPT))
+        self._learn(list(set().union(*filter(None, cut)).difference(self.pieces)))
         return [self.whole(t) if c is None else b"".join(map(self.pieces.__getitem__, c))
                 for t, c in zip(texts, cut, strict=True)]

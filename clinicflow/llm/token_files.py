@@ -15,6 +15,7 @@ from __future__ import annotations
 import struct
 import uuid
 import zlib
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -22,7 +23,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clinicflow.llm.pieces import END, PieceEncoder, vocabulary_path
+from clinicflow.llm.bpe import LETTERS
+from clinicflow.llm.pieces import PieceEncoder, vocabulary_path
 from clinicflow.llm.texts import read_table, slices
 from clinicflow.session import checkpoint_root
 
@@ -93,22 +95,13 @@ class Codes:
 class LibraryEncoder(PieceEncoder):
     """Encodes with the tokenizers library."""
 
-    def __init__(self, path: str):
-        super().__init__(path)
-        vocab = self.library.get_vocab()
-        self.ends_word = np.zeros(max(vocab.values()) + 1, bool)
-        self.ends_word[[i for token, i in vocab.items() if token.endswith(END)]] = True
-
     def new_words(self, words: list[str]) -> list[bytes]:
-        """Ids of lower-case words, many of them encoded as one text and parted at word ends."""
-        out = []
-        texts = [" ".join(words[i:i + 1000]) for i in range(0, len(words), 1000)]
-        for found in self.library.encode_batch_fast(texts, add_special_tokens=False):
-            ids = np.array(found.ids, "<u4")
-            ends = (4 * np.flatnonzero(self.ends_word[ids]) + 4).tolist()
-            raw = ids.tobytes()
-            out += [raw[a:b] for a, b in zip([0, *ends], ends)]
-        return out
+        """Ids of lower-case words. Since they are folded and parted already, they go straight to
+        the library's model, in the letters that it has for bytes."""
+        tokenize = self.library.model.tokenize
+        written = (w if w.isascii() and w.isprintable() else
+                   "".join(map(LETTERS.__getitem__, w.encode())) for w in words)
+        return [array("I", [t.id for t in tokenize(w)]).tobytes() for w in written]
 
     def whole(self, text: str) -> bytes:
         """Ids of a text of any kind."""
