@@ -6,6 +6,8 @@ stored rows with equi-joins on an upper-cased key, never one query per entry.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -195,102 +197,89 @@ def search_requests(desk: DataFrame) -> DataFrame:
                                  F.col("specialization"), pref.alias("pref"))
 
 
-def _spec_match(session_spec: Column, text: Column) -> Column:
-    pattern = F.concat(F.lit("%"), F.upper(F.regexp_replace(text, r"\\", r"\\\\")), F.lit("%"))
-    return text.isNull() | F.coalesce(F.like(F.upper(session_spec), pattern), F.lit(False))
-
+def _matches(stored: Column, typed: Column) -> Column:
+    """Whether a session's specialization contains the typed text (upper-case, wildcards kept)."""
+    pattern = F.concat(F.lit("%"), F.regexp_replace(typed, r"\\", r"\\\\"), F.lit("%"))
+    return F.coalesce(F.like(F.upper(stored), pattern), F.lit(False))
 
-def search_candidates(requests: DataFrame, c: Clinic) -> DataFrame:
-    """Every (request, dated session) of each request's range that offers a slot for the
-    request's preferred time, with the token and its minute, against stored
-    appointments only.
 
-    The slot of a session-date depends only on the preferred time, so it is computed
-    once per distinct (session, date, preferred time) and joined back to the requests.
-    """
-    n = int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # Spread the requests (by number, so AQE keeps the spread) before each one fans out
-    # into its dates.
-    dates = (requests.repartition(n, "request_seq")
-             .select("request_seq", "specialization", "pref",
-                     F.explode(F.sequence("first", "last")).alias("slot_date")))
-    dates = dates.withColumn("day_name", weekday_name("slot_date"))
-    sessions = (slots.bookable_sessions(c).select("availability_id", "day_name", "room_no",
-                                                  "max_patients",
-                                                  F.col("specialization").alias("__spec"))
-                .join(slots.session_rules(c.availability).select("availability_id", "s", "e2",
-                                                                 "step"), "availability_id"))
-    cand = (dates.join(sessions, "day_name")
-            .where(_spec_match(F.col("__spec"), F.col("specialization"))))
-    # Only appointments inside the overall searched span count toward used tokens.
-    lo = requests.agg(F.min("first")).scalar()
-    hi = requests.agg(F.max("last")).scalar()
-    appts = c.appointment.where(F.col("appointment_date").between(lo, hi))
-    taken = slots.used_tokens(appts).withColumnRenamed("appointment_date", "slot_date")
-    # A NULL preferred time is its own class: key it as -1 (real minutes are >= 0).
-    cand = cand.withColumn("__pk", F.coalesce(F.col("pref"), F.lit(-1)))
-    keys = ["availability_id", "slot_date", "__pk"]
-    offers = (cand.select(*keys, "pref", "max_patients", "s", "e2", "step").dropDuplicates(keys)
-              .join(taken.select("availability_id", "slot_date", "tokens", "used"),
-                    ["availability_id", "slot_date"], "left")
-              .withColumn("used", F.coalesce("used", F.lit(0)).cast("int"))
-              .withColumn("token_no", slots.first_free(F.col("used"), F.col("pref")))
-              .where(F.col("token_no").isNotNull())
-              .withColumn("__m", slots.token_time(F.col("token_no")))
-              .select(*keys, "token_no", "__m"))
-    return cand.join(offers, keys).drop("__pk")
+def search_kinds(requests: DataFrame, sessions: DataFrame) -> DataFrame:
+    """The distinct (``spec``, ``pref``) of ``requests`` with each stored specialization that
+    they match. The stored ones are compared as one list, of as many as the clinic has."""
+    stored = sessions.agg(F.collect_set("specialization")).scalar()
+    return (requests.select("spec", "pref").distinct().withColumn("stored", stored)
+            .select("spec", "pref", F.explode(F.filter(
+                "stored", lambda x: _matches(x, F.col("spec")))).alias("specialization")))
 
 
-FULL_RANGE = 1 << 20
+def slot_index(wanted: DataFrame, kinds: DataFrame, sessions: DataFrame, c: Clinic) -> DataFrame:
+    """The first page of slots for every (``spec``, ``pref``, ``slot_date``) of ``wanted``, in
+    order and numbered by ``place`` for each (``spec``, ``pref``)."""
+    page = slots.PAGE_SIZE
+    # Only appointments inside the searched span count toward used tokens.
+    low, high = (wanted.agg(f("slot_date")).scalar() for f in (F.min, F.max))
+    taken = (slots.used_tokens(c.appointment.where(F.col("appointment_date").between(low, high)))
+             .select("availability_id", F.col("appointment_date").alias("slot_date"), "tokens", "used"))
+    offers = (wanted.withColumn("day_name", weekday_name("slot_date")).join(kinds, ["spec", "pref"])
+              .join(sessions, ["specialization", "day_name"])
+              .join(taken, ["availability_id", "slot_date"], "left")
+              .withColumn("token_no", slots.first_free(F.coalesce("used", F.lit(0)),
+                                                       F.nullif(F.col("pref"), F.lit(-1))))
+              .where(F.col("token_no").isNotNull())
+              .withColumn("minute", slots.token_time(F.col("token_no"))))
+    order = [F.pmod(F.col("minute"), F.lit(1440)), "room_no", "availability_id"]
+    day = Window.partitionBy("spec", "pref", "slot_date").orderBy(*order)
+    kind = Window.partitionBy("spec", "pref").orderBy("slot_date", "nth")  # a page a day at most
+    return (offers.withColumn("nth", F.row_number().over(day)).where(F.col("nth") <= page)
+            .withColumn("place", F.row_number().over(kind))
+            .select("spec", "pref", "slot_date", "place", "availability_id", "token_no",
+                    format_24(F.col("minute")).alias("time_24")))
 
 
 def batch_slot_search(desk: DataFrame, c: Clinic) -> DataFrame:
     """Every desk search answered with the first page (five slots) of its search.
 
-    Slots order by date first, so a search's first page almost always comes from its
-    first days. The searches are answered in two date windows: the first week of each
-    range (every weekly session once), then the rest of the range for the few searches
-    still short of five slots. The work stays proportional to the days actually needed
-    instead of every search's whole range.
+    Many searches ask for the same specialization and time, so the first slots of a date are
+    found once for each such kind of search. A search then reads its page from that index, from
+    its first date on. Slots come by date, so a week fills nearly every page; the few searches
+    that are still short go on with the following weeks, four times as many in each round.
     """
     page = slots.PAGE_SIZE
-    pending = materialize(search_requests(desk).withColumn("need", F.lit(page))
-                          .withColumn("lo", F.lit(0)))
-    found = None
-    # Sessions repeat weekly: a first window of one week meets every session once.
+    sessions = materialize(slots.bookable_sessions(c).select(
+        "availability_id", "day_name", "room_no", "max_patients", "specialization")
+        .join(slots.session_rules(c.availability).select("availability_id", "s", "e2", "step"),
+              "availability_id"))
+    requests = search_requests(desk).select(
+        "request_seq", F.col("first").alias("low"), "last", F.lit(page).alias("need"),
+        F.upper(F.coalesce("specialization", F.lit(""))).alias("spec"),
+        F.coalesce("pref", F.lit(-1)).alias("pref"))
+    kinds = materialize(search_kinds(requests, sessions))
+    pending = materialize(requests.join(kinds, ["spec", "pref"], "left_semi"))
+    found = []
     width = 7
-    while not pending.isEmpty():
-        window = pending.select(
-            "request_seq", "specialization", "pref", "need", "last",
-            F.date_add("first", F.col("lo")).alias("first"),
-            F.least(F.col("last"), F.date_add("first", F.least(
-                F.col("lo") + width - 1, F.datediff("last", "first")))).alias("__wlast"),
-            "lo").withColumnRenamed("last", "__last")
-        cand = search_candidates(window.drop("last").withColumnRenamed("__wlast", "last")
-                                 .select("request_seq", "first", "last", "specialization",
-                                         "pref"), c)
-        w = Window.partitionBy("request_seq").orderBy(
-            "slot_date", F.pmod(F.col("__m"), F.lit(1440)), "room_no", "availability_id")
-        ranked = (cand.withColumn("__r", F.row_number().over(w))
-                  .join(window.select("request_seq", "need"), "request_seq")
-                  .where(F.col("__r") <= F.col("need"))
-                  .select("request_seq", (F.lit(page) - F.col("need") + F.col("__r"))
-                          .cast("int").alias("rank"), "slot_date", "availability_id",
-                          F.col("token_no").cast("int"),
-                          format_24(F.col("__m")).alias("time_24")))
-        ranked = materialize(ranked)
-        found = ranked if found is None else found.unionByName(ranked)
-        got = ranked.groupBy("request_seq").agg(F.count(F.lit(1)).alias("__got"))
+    while not found or not pending.isEmpty():
+        pending = pending.withColumn("high", F.least("last", F.date_add("low", width - 1)))
+        wanted = materialize(pending.select("spec", "pref", F.explode(F.sequence("low", "high"))
+                                            .alias("slot_date")).distinct())
+        index = materialize(slot_index(wanted, kinds, sessions, c))
+        ahead = (Window.partitionBy("spec", "pref").orderBy("slot_date")
+                 .rowsBetween(0, Window.unboundedFollowing))
+        begins = (wanted.join(index.groupBy("spec", "pref", "slot_date")
+                              .agg(F.min("place").alias("place")), ["spec", "pref", "slot_date"], "left")
+                  .select("spec", "pref", F.col("slot_date").alias("low"),
+                          F.min("place").over(ahead).alias("begin")))
+        places = pending.join(begins, ["spec", "pref", "low"]).where("begin is not null").select(
+            "request_seq", "spec", "pref", "high", "need",
+            F.posexplode(F.sequence("begin", F.col("begin") + F.col("need") - 1)).alias("nth", "place"))
+        found.append(materialize(
+            places.join(index, ["spec", "pref", "place"]).where("slot_date <= high")
+            .select("request_seq", (F.col("nth") + 1 + page - F.col("need")).alias("rank"),
+                    "slot_date", "availability_id", "token_no", "time_24")))
+        got = found[-1].groupBy("request_seq").agg(F.count(F.lit(1)).cast("int").alias("got"))
         pending = materialize(
-            window.join(got, "request_seq", "left")
-            .select("request_seq", F.date_sub("first", F.col("lo")).alias("first"),
-                    F.col("__last").alias("last"), "specialization", "pref",
-                    (F.col("need") - F.coalesce("__got", F.lit(0))).alias("need"),
-                    (F.col("lo") + width).alias("lo"))
-            .where((F.col("need") > 0) & (F.date_add("first", F.col("lo")) <= F.col("last"))))
-        width = FULL_RANGE
-    if found is None:
-        return search_candidates(search_requests(desk), c).select(
-            "request_seq", F.lit(0).alias("rank"), "slot_date", "availability_id",
-            "token_no", F.lit(None).cast("string").alias("time_24")).limit(0)
-    return found
+            pending.where("high < last").join(got, "request_seq", "left")
+            .select("request_seq", F.date_add("high", 1).alias("low"), "last",
+                    (F.col("need") - F.coalesce("got", F.lit(0))).alias("need"), "spec", "pref")
+            .where("need > 0"))
+        width *= 4
+    return reduce(DataFrame.unionByName, found)

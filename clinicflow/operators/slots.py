@@ -164,8 +164,9 @@ def first_free(used: Column, preferred: Column | None = None) -> Column:
     return F.when(ok, free).cast("int")
 
 
-def _dated_with_tokens(c: Clinic, first: dt.date, last: dt.date,
-                       specialization: str | None) -> DataFrame:
+def dated_with_tokens(c: Clinic, first: dt.date, last: dt.date,
+                      specialization: str | None = None) -> DataFrame:
+    """Dated sessions with their slot rule, sorted used tokens (or NULL) and their number."""
     dated = expand_sessions(c, first, last, specialization)
     # Only appointments in the searched range: the date filter reaches the Parquet scan.
     taken = used_tokens(c.appointment.where(F.col("appointment_date").between(
@@ -185,7 +186,7 @@ def first_free_slot(c: Clinic, first: dt.date | None = None, last: dt.date | Non
     time if given) and its time, or NULL; with the number of used tokens."""
     first, last = _range(first, last)
     pref = None if preferred_minutes is None else F.lit(preferred_minutes)
-    d = _dated_with_tokens(c, first, last, specialization)
+    d = dated_with_tokens(c, first, last, specialization)
     d = d.withColumn("token_no", first_free(F.col("used"), pref))
     return d.select("slot_date", "availability_id", "token_no",
                     format_24(token_time(F.col("token_no"))).alias("time_24"), "used")

@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clinicflow.operators import (audits, changes, demand, desk_lookups, exports, imports, merges,
-                                  patches, patient_records, quality, registry, removals, reports,
-                                  slots, views)
+                                  patches, patient_records, quality, rebooking, registry, removals,
+                                  reports, slots, views)
 from clinicflow.session import new_run_dir
 from clinicflow.sources import uploads, workbooks
 from clinicflow.plans.publish import run_and_publish
@@ -446,6 +446,11 @@ def run_update_consultations(spark: SparkSession, folder: str) -> DataFrame:
     return run_and_publish(spark, patches.update_consultations(c.desk_entry, c), "update_consultations")
 
 
+def run_rebook_displaced_appointments(spark: SparkSession, folder: str) -> DataFrame:
+    return run_and_publish(spark, rebooking.rebook_displaced(_clinic(spark, folder)),
+                           "rebook_displaced_appointments")
+
+
 # ------------------------------------------------------------------ whole-log replay
 def run_desk_log_replay(spark: SparkSession, folder: str) -> DataFrame:
     from clinicflow.plans.replay import replay_desk_log
