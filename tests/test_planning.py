@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 from decimal import Decimal
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from clinicflow.operators import slots
 from clinicflow.operators.demand import forecast_daily_demand
@@ -59,7 +60,15 @@ def test_patient_records_hold_every_visit_once(spark, sf001):
 
 
 def test_merges_can_be_undone(spark, sf001):
+    """Every tenth patient is registered again under a new ID, which holds their appointments."""
     c = read_clinic(spark, sf001)
+    again = c.patient.where("age is not null and city is not null and crc32(patient_id) % 10 = 0").select(
+        F.concat(F.lit("PX"), "patient_id").alias("patient_id"), *c.patient.columns[1:]).withColumn(
+        "phone", F.concat(F.lit("98"), F.right("patient_id", F.lit(8))))
+    owner = F.concat(F.lit("PX"), "patient_id")
+    moved = c.appointment.withColumn("patient_id", F.when(F.crc32("patient_id") % 10 == 0, owner)
+                                     .otherwise(F.col("patient_id")))
+    c = c.replace(patient=materialize(c.patient.union(again)), appointment=materialize(moved))
     change = merge_duplicate_patients(c)
     log = materialize(change.outcome)
     merged = c.replace(**change.tables)
