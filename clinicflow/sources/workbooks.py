@@ -13,7 +13,6 @@ import io
 import posixpath
 import re
 import zipfile
-import zlib
 from collections.abc import Iterator
 from xml.etree import ElementTree
 
@@ -25,6 +24,8 @@ from clinicflow.sources.uploads import normalize_header
 NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
       "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships",
       "p": "http://schemas.openxmlformats.org/package/2006/relationships"}
+#: Columns that a sheet can have.
+MOST_COLUMNS = 16_384
 RECORD_SCHEMA = "path string, record_no int, header string, value string"
 
 
@@ -33,6 +34,8 @@ def _column(ref: str) -> int:
     n = 0
     for ch in letters:
         n = n * 26 + ord(ch) - 64
+    if n > MOST_COLUMNS:
+        raise ValueError(f"no sheet has a column {letters}")
     return n - 1
 
 
@@ -102,18 +105,28 @@ def workbook_records(content: bytes) -> list[list[tuple[str, str | None]]]:
     return out
 
 
+def readable_records(content: bytes | None) -> list[list[tuple[str, str | None]]] | None:
+    """``workbook_records``, or None for what is no workbook or a damaged one. Any part of a
+    damaged file may be missing or wrong, so every error in reading it means the same."""
+    try:
+        return workbook_records(bytes(content or b""))
+    except Exception:
+        return None
+
+
 def _batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
         out = []
         for path, content in zip(pdf["path"], pdf["content"]):
-            for no, rec in enumerate(workbook_records(bytes(content)), 1):
+            for no, rec in enumerate(readable_records(content) or [], 1):
                 out.extend({"path": path, "record_no": no, "header": h, "value": v}
                            for h, v in rec)
         yield pd.DataFrame(out, columns=["path", "record_no", "header", "value"])
 
 
 def read_workbooks(spark: SparkSession, path: str, pattern: str = "*.xlsx") -> DataFrame:
-    """One row per workbook record and header: path, record_no, header, value."""
+    """One row per workbook record and header: path, record_no, header, value. Files that
+    can't be read give no rows."""
     files = (spark.read.format("binaryFile").option("pathGlobFilter", pattern)
              .option("recursiveFileLookup", True).load(path).select("path", "content"))
     return files.mapInPandas(_batches, RECORD_SCHEMA)
@@ -123,9 +136,8 @@ def _uploaded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     columns = ["file_id", "record_no", "header", "value", "readable"]
     for pdf in batches:
         for file_id, content in zip(pdf["file_id"], pdf["content"]):
-            try:
-                records = workbook_records(bytes(content or b""))
-            except (zipfile.BadZipFile, zlib.error, ElementTree.ParseError, EOFError, KeyError):
+            records = readable_records(content)
+            if records is None:
                 yield pd.DataFrame([(file_id, None, None, None, False)], columns=columns)
                 continue
             yield pd.DataFrame([(file_id, no, h, v, True) for no, rec in enumerate(records, 1)

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import io
 import zipfile
 
 from clinicflow.sources.jdbc import partition_predicates
-from clinicflow.sources.workbooks import read_workbooks, workbook_records
+from clinicflow.sources.workbooks import read_workbooks, uploaded_workbooks, workbook_records
 
 MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 REL = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
@@ -64,3 +65,25 @@ def test_jdbc_predicates_cover_each_key_once():
     assert len(preds) == 4 and len(set(preds)) == 4
     assert partition_predicates("availability", 2)[1].startswith(
         "MOD(CAST(SUBSTR(availability_id, 3)")
+
+
+def test_damaged_workbooks_give_one_unreadable_row(spark, tmp_path):
+    _xlsx(tmp_path / "a.xlsx")
+    whole = (tmp_path / "a.xlsx").read_bytes()
+
+    def with_sheet(old: str, new: str) -> bytes:
+        """The workbook with a piece of its parts replaced, to damage it."""
+        out = io.BytesIO()
+        with zipfile.ZipFile(io.BytesIO(whole)) as a, zipfile.ZipFile(out, "w") as b:
+            for name in a.namelist():
+                b.writestr(name, a.read(name).decode().replace(old, new))
+        return out.getvalue()
+
+    files = {1: whole, 2: b"no workbook", 3: None, 4: whole[:300], 5: with_sheet("<v>0</v>", "<v>999</v>"),
+             6: with_sheet('Id="rId2"', 'Id="rId9"'), 7: with_sheet(' r="', ' r="ZZZZZZ')}
+    df = spark.createDataFrame([*files.items()], "file_id long, content binary")
+    got = uploaded_workbooks(df).collect()
+    assert {r.file_id for r in got if r.readable} == {1}
+    assert sorted(r.file_id for r in got if not r.readable) == [2, 3, 4, 5, 6, 7]
+    assert {(r.record_no, r.header, r.value) for r in got if r.readable} == {
+        (no, h, v) for no, record in enumerate(workbook_records(whole), 1) for h, v in record}
