@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 END = "</w>"
 #: Pieces of text whose ids a Python worker remembers, and how many it keeps when they are more.
 #: Those that it met first are kept, since frequent ones come early.
-REMEMBERED, KEPT = 1_000_000, 500_000
+REMEMBERED, KEPT = 600_000, 300_000
 #: Up to here (Latin letters) Python's lower() and character classes are those of the
 #: tokenizer's own text rules, and composed forms are stable. White space is the same but for
 #: four control characters.
