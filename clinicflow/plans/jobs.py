@@ -8,9 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clinicflow.operators import (audits, changes, demand, desk_lookups, exports, imports, merges,
-                                  patches, patient_records, quality, rebooking, registry, removals,
-                                  reports, slots, views)
+from clinicflow.operators import (audits, changes, clinical, demand, desk_lookups, exports, imports,
+                                  merges, patches, patient_records, quality, rebooking, registry,
+                                  removals, reports, research, similar_cases, slots, views)
 from clinicflow.session import new_run_dir
 from clinicflow.sources import uploads, workbooks
 from clinicflow.plans.publish import run_and_publish
@@ -506,3 +506,21 @@ def run_export_patient_records(spark: SparkSession, folder: str) -> DataFrame:
 def run_merge_duplicate_patients(spark: SparkSession, folder: str) -> DataFrame:
     return run_and_publish(spark, merges.merge_duplicate_patients(_clinic(spark, folder)),
                            "merge_duplicate_patients")
+
+
+# ------------------------------------------------------------------ treatments and research
+def run_overlapping_prescriptions(spark: SparkSession, folder: str) -> DataFrame:
+    return run_and_publish(spark, clinical.overlapping_prescriptions(_clinic(spark, folder)),
+                           "overlapping_prescriptions")
+
+
+def run_diagnosis_surges(spark: SparkSession, folder: str) -> DataFrame:
+    return clinical.diagnosis_surges(_clinic(spark, folder))
+
+
+def run_similar_past_cases(spark: SparkSession, folder: str) -> DataFrame:
+    return similar_cases.similar_past_cases(_clinic(spark, folder))
+
+
+def run_deidentified_visits(spark: SparkSession, folder: str) -> DataFrame:
+    return research.deidentified_visits(_clinic(spark, folder))
