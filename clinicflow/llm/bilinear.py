@@ -1,12 +1,16 @@
-"""Log-bilinear model of word kinds, trained with noise-contrastive estimation."""
+"""Log-bilinear model of words in kinds, trained with noise-contrastive estimation.
+
+The next kind is predicted first, then the word among those of its kind. Both use one context, so
+that a text costs little more than with kinds alone, however many words there are.
+"""
 
 from __future__ import annotations
 
 import numpy as np
 
-#: Earlier words that the next one is predicted from, and numbers that describe a kind.
+#: Earlier words that the next one is predicted from, and numbers that describe a word or kind.
 CONTEXT, WIDTH = 3, 16
-BATCH, NOISE, RATE = 2048, 24, 0.1
+BATCH, RATE = 2048, 0.1
 #: Rows whose scores for all kinds fit a processor's cache.
 CACHED = 256
 #: Added to all scores, so that small ones do not become subnormal numbers, which are slow.
@@ -14,52 +18,64 @@ LIFT = 20
 
 
 class Bilinear:
-    """Scores of the next kind: each earlier kind's vector is weighted by its distance, and the
-    sum is multiplied with the vector of each possible next kind."""
-
-    def __init__(self, earlier: np.ndarray, by_distance: np.ndarray, later: np.ndarray,
-                 bias: np.ndarray):
+    """Scores of what comes next: each earlier word's vector is weighted by its distance, and the
+    sum is multiplied with the vector of each kind, or of each word of a kind."""
+
+    def __init__(self, kind_of: np.ndarray, earlier: np.ndarray, by_distance: np.ndarray,
+                 later: np.ndarray, bias: np.ndarray):
+        """``kind_of``: the kind of each word. Kinds come first in all tables, and are their own."""
+        self.kind_of = kind_of
+        self.kinds = int(kind_of.max()) + 1
         self.parts = [np.asarray(p, np.float32) for p in (earlier, by_distance, later, bias)]
 
     @staticmethod
-    def untrained(frequency: np.ndarray) -> Bilinear:
-        """A model that knows only how frequent each kind is."""
+    def untrained(frequency: np.ndarray, kind_of: np.ndarray) -> Bilinear:
+        """A model that knows only how frequent each kind and word is."""
         random, n = np.random.default_rng(5), len(frequency)
-        return Bilinear(random.normal(0, 0.3, (n, WIDTH)), np.ones((CONTEXT, WIDTH)) / 2,
-                        random.normal(0, 0.3, (n, WIDTH)), np.log(frequency))
+        vectors = random.normal(0, 0.3, (2, n, WIDTH))
+        vectors[:, int(kind_of.max()) + 1:] = 0  # words begin as their kinds
+        return Bilinear(kind_of, vectors[0], np.ones((CONTEXT, WIDTH)) / 2, vectors[1], np.log(frequency))
 
     def flat(self) -> np.ndarray:
         return np.concatenate([p.ravel() for p in self.parts])
 
     @staticmethod
-    def from_flat(values: np.ndarray) -> Bilinear:
+    def from_flat(values: np.ndarray, kind_of: np.ndarray) -> Bilinear:
         n = (len(values) - CONTEXT * WIDTH) // (2 * WIDTH + 1)
         cuts = np.cumsum([n * WIDTH, CONTEXT * WIDTH, n * WIDTH])
         a, b, c, d = np.split(values, cuts)
-        return Bilinear(a.reshape(n, WIDTH), b.reshape(CONTEXT, WIDTH), c.reshape(n, WIDTH), d)
+        return Bilinear(kind_of, a.reshape(n, WIDTH), b.reshape(CONTEXT, WIDTH), c.reshape(n, WIDTH), d)
+
+    def earlier(self) -> np.ndarray:
+        """Vectors of earlier words: what their kind means, and what they add to it."""
+        own, k = self.parts[0], self.kinds
+        return np.concatenate([own[:k], own[k:] + own[self.kind_of[k:]]])
 
     def predicted(self, before: np.ndarray) -> np.ndarray:
-        """The vector that each row of earlier kinds points to."""
-        earlier, by_distance = self.parts[:2]
+        """The vector that each row of earlier words points to."""
+        earlier, by_distance = self.earlier(), self.parts[1]
         return sum((earlier * d).take(before[:, c], 0) for c, d in enumerate(by_distance))
 
     def train(self, before: np.ndarray, kind: np.ndarray, frequency: np.ndarray,
-              spread: list[np.ndarray], random: np.random.Generator) -> None:
-        """One pass over rows of earlier kinds and the kinds that follow, telling them from
-        noise drawn by frequency. ``spread`` holds the squared gradients so far."""
-        earlier, by_distance, later, bias = self.parts
+              noises: int, spread: list[np.ndarray], random: np.random.Generator) -> None:
+        """One pass over rows of earlier words and the kinds (or words) that follow, telling them
+        from ``noises`` others drawn by frequency. ``spread`` holds the squared gradients so far.
+
+        Batches grow with the model, so that updating all of it costs each row the same."""
+        by_distance, later, bias = self.parts[1:]
         n = len(bias)
         column = np.arange(WIDTH)
-        chance = np.log(NOISE * frequency).astype(np.float32)
+        chance = np.log(noises * np.maximum(frequency, 1e-30)).astype(np.float32)
+        size = max(BATCH, n)
 
         def gathered(at: np.ndarray, values: np.ndarray) -> np.ndarray:
             return np.bincount((at[:, None] * WIDTH + column).ravel(), values.ravel(),
                                n * WIDTH).reshape(n, WIDTH)
 
-        order = random.permutation(-(-len(kind) // BATCH))
+        order = random.permutation(-(-len(kind) // size))
         for i in order:
-            b, k = before[i * BATCH:(i + 1) * BATCH], kind[i * BATCH:(i + 1) * BATCH]
-            noise = random.choice(n, NOISE, p=frequency)
+            b, k = before[i * size:(i + 1) * size], kind[i * size:(i + 1) * size]
+            noise = random.choice(n, noises, p=frequency)
             h = self.predicted(b)
             aim, others = later.take(k, 0), later[noise]
             margin = bias - chance
@@ -70,6 +86,9 @@ class Bilinear:
             np.add.at(up_later, noise, false.T @ h)
             by_context = [gathered(b[:, c], back) for c in range(CONTEXT)]
             up_earlier = sum(g * d for g, d in zip(by_context, by_distance, strict=True))
+            up_earlier[:self.kinds] += gathered(self.kind_of[self.kinds:],
+                                                up_earlier[self.kinds:])[:self.kinds]
+            earlier = self.earlier()
             up_distance = np.stack([(g * earlier).sum(0) for g in by_context])
             up_bias = np.bincount(k, true, n) + np.bincount(noise, false.sum(0), n)
             for part, up, seen in zip(self.parts, (up_earlier, up_distance, up_later, up_bias),
@@ -80,7 +99,8 @@ class Bilinear:
 
     def log10(self, before: np.ndarray, kind: np.ndarray) -> np.ndarray:
         """log10 of each kind's probability among all kinds."""
-        earlier, by_distance, later, bias = self.parts
+        earlier, by_distance = self.earlier(), self.parts[1]
+        later, bias = (p[:self.kinds] for p in self.parts[2:])
         weights = np.ascontiguousarray(np.column_stack([later, bias + LIFT]).T)
         out = np.empty(len(kind), np.float32)
         ones = np.ones(len(bias), np.float32)
@@ -98,6 +118,24 @@ class Bilinear:
             out[i:i + n] = own - np.log(scores[:n] @ ones)
         return out / np.float32(np.log(10))
 
+    def log10_within(self, before: np.ndarray, word: np.ndarray) -> np.ndarray:
+        """log10 of each word's probability among the words of its kind."""
+        later, bias = self.parts[2:]
+        order = np.argsort(self.kind_of[word], kind="stable")
+        ends = np.searchsorted(self.kind_of[word[order]], np.arange(self.kinds + 1))
+        words = self.kinds + np.argsort(self.kind_of[self.kinds:], kind="stable")
+        groups = np.split(words, np.searchsorted(self.kind_of[words], np.arange(1, self.kinds)))
+        h = self.predicted(before[order])
+        out = np.empty(len(word), np.float32)
+        for members, first, last in zip(groups, ends, ends[1:]):
+            weights, level = later[members].T, bias[members]
+            for i in range(first, last, CACHED):
+                at = order[i:min(i + CACHED, last)]
+                scores = h[i:i + len(at)] @ weights + level
+                own = scores[np.arange(len(at)), np.searchsorted(members, word[at])]
+                out[at] = own - np.log(np.exp(scores).sum(1))
+        return out / np.float32(np.log(10))
+
 
 def contexts(kind: np.ndarray, first: np.ndarray, end: int) -> np.ndarray:
     """The ``CONTEXT`` kinds before each position, nearest first. ``first`` gives each position's

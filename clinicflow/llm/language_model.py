@@ -1,10 +1,11 @@
 """Log-probabilities of texts under a neural language model learned from the whole corpus.
 
-Word counts cover all documents. The most frequent words are kinds of their own for a
-log-bilinear model; all other words fall into kinds by their ending, and within a kind by
-their count. Each task trains the model on all of its documents, and the weighted mean of
-the tasks' models is the result, so that what is gathered grows with the corpus and no task
-or driver sees more than its share.
+Word counts cover all documents. A log-bilinear model predicts the next kind of word, then the
+word within its kind. The most frequent words are kinds of their own; all others fall into kinds
+by their ending. Words that occur often enough to learn from have vectors of their own, and the
+larger the corpus the more there are of them; only the rarer ones share what is left of their
+kind by their counts. Each task trains the model on all of its documents, and the weighted mean
+of the tasks' models is the result, so that no task or driver sees more than its share.
 
 To look up counts, frequent words are sent to every task, so hot words are never shuffled;
 only the rest are joined with the table of counts.
@@ -14,7 +15,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from math import log10
 from zlib import crc32
 
@@ -32,6 +33,11 @@ from clinicflow.session import materialize
 END = b"\n"
 #: Words with kinds of their own besides the end, and kinds by ending for all others.
 NAMED, ENDINGS = 127, 64
+#: A word is learned if it occurs at least so many times, and at least once in so many times the
+#: two-thirds power of the corpus. Ten times the corpus has about twice as many such words.
+LEARNED, SPARSE = 20, 126
+#: Kinds and words drawn as noise for a batch. Words are many, and each is drawn rarely.
+KIND_NOISE, WORD_NOISE = 24, 256
 #: Words that make up at least this part of all tokens are frequent, and every task gets their
 #: counts. There can be no more of them than its inverse, and are far fewer in real text.
 FREQUENT = 1 / 1_500_000
@@ -74,43 +80,71 @@ def count_words(docs: DataFrame, learn_from: Column) -> DataFrame:
 
 @dataclass
 class Vocabulary:
-    """Counts of frequent words, the named ones among them, and what each kind holds."""
+    """What the model tells apart, numbered: named words, kinds by ending, then learned words and,
+    for each ending, all rarer words together."""
 
     total: int
     distinct: int
+    #: Counts of frequent words, and the numbers of named and of learned ones.
     counts: dict[bytes, int]
     named: dict[bytes, int]
-    kind_total: np.ndarray
-    kind_distinct: np.ndarray
+    learned: dict[bytes, int]
+    #: How often each number occurs, and the rarer words of each ending and how many there are.
+    times: np.ndarray
+    rare_total: np.ndarray
+    rare_distinct: np.ndarray
+
+    @property
+    def kinds(self) -> int:
+        return len(self.named) + ENDINGS
 
     def kind(self, word: bytes) -> int:
         """A named word's own kind, or that of the word's last two bytes."""
         own = self.named.get(word)
-        return len(self.named) + crc32(word[-2:]) % ENDINGS if own is None else own
+        return len(self.named) + ending(word) if own is None else own
+
+    def frequencies(self) -> tuple[np.ndarray, np.ndarray]:
+        """How frequent each kind is among kinds, and each word among those of all endings."""
+        is_kind = np.arange(len(self.times)) < self.kinds
+        return tuple(np.where(part, self.times + 1, 0) / (self.times + 1)[part].sum()
+                     for part in (is_kind, ~is_kind))
+
+    def kind_of(self) -> np.ndarray:
+        """The kind of each number."""
+        of = np.fromiter(map(ending, self.learned), np.int64, len(self.learned))
+        return np.concatenate([np.arange(self.kinds),
+                               len(self.named) + np.concatenate([of, np.arange(ENDINGS)])])
+
 
-    def frequency(self) -> np.ndarray:
-        return (self.kind_total + 1) / (self.kind_total + 1).sum()
+def ending(word: bytes) -> int:
+    return crc32(word[-2:]) % ENDINGS
 
 
 def vocabulary(counts: DataFrame) -> Vocabulary:
     """The vocabulary of a table of word counts; only frequent words come to the driver."""
-    everything = counts.agg(F.sum("seen")).first()[0] or 0
+    sums = counts.agg(F.sum("seen").alias("seen"), F.sum("n").alias("n")).first()
+    everything, total = sums.seen or 0, sums.n or 0
     frequent = counts.where(F.col("seen") >= FREQUENT * everything).collect()
     known = {bytes(r.word): r.n for r in frequent}
-    most = sorted(known, key=lambda w: (-known[w], w))
-    named = {w: i for i, w in enumerate([END, *[w for w in most if w != END][:NAMED]])}
-    kinds = (counts.where(~F.col("word").isin(*map(bytearray, named)))
-             .groupBy((F.crc32(F.substring("word", -2, 2)) % ENDINGS).alias("ending"))
-             .agg(F.sum("n").alias("n"), F.count_if(F.col("n") > 0).alias("words")).collect())
-    total = np.zeros(len(named) + ENDINGS)
-    distinct = np.zeros(len(named) + ENDINGS)
-    total[:len(named)] = [known.get(w, 0) for w in named]
-    for r in kinds:
-        total[len(named) + r.ending] = r.n
-        distinct[len(named) + r.ending] = r.words
-    return Vocabulary(int(total.sum()),
-                      int(distinct.sum()) + sum(known.get(w, 0) > 0 for w in named),
-                      known, named, total, distinct)
+    most = [w for w in sorted(known, key=lambda w: (-known[w], w)) if w != END]
+    named = {w: i for i, w in enumerate([END, *most[:NAMED]])}
+    kinds = len(named) + ENDINGS
+    least = max(LEARNED, total ** (2 / 3) / SPARSE, FREQUENT * everything)
+    learned = {w: kinds + i for i, w in enumerate(w for w in most[NAMED:] if known[w] >= least)}
+    rare = (counts.where(~F.col("word").isin(*map(bytearray, named)) & (F.col("n") < least))
+            .groupBy((F.crc32(F.substring("word", -2, 2)) % ENDINGS).alias("ending"))
+            .agg(F.sum("n").alias("n"), F.count_if(F.col("n") > 0).alias("words")).collect())
+    rare_total, rare_distinct = np.zeros(ENDINGS), np.zeros(ENDINGS)
+    for r in rare:
+        rare_total[r.ending], rare_distinct[r.ending] = r.n, r.words
+    by_ending = rare_total.copy()
+    for w in learned:
+        by_ending[ending(w)] += known[w]
+    times = np.concatenate([[known.get(w, 0) for w in named], by_ending,
+                            [known[w] for w in learned], rare_total])
+    return Vocabulary(total, int(rare_distinct.sum()) + len(learned)
+                      + sum(known.get(w, 0) > 0 for w in named),
+                      known, named, learned, times, rare_total, rare_distinct)
 
 
 class Reader:
@@ -128,31 +162,43 @@ class Reader:
         flat = np.fromiter((number[w] for ws in split for w in ws), np.int64, int(sizes.sum()))
         return flat, sizes, found
 
-    def kinds(self, found: list[bytes]) -> np.ndarray:
-        return np.fromiter(map(self.words.kind, found), np.int64, len(found))
+    def numbers(self, found: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each word's kind, its number within its ending (-1 for named words), and the number
+        that stands for it where it comes before others."""
+        words = self.words
+        kind = np.fromiter(map(words.kind, found), np.int64, len(found))
+        own = np.fromiter((words.learned.get(w, -1) for w in found), np.int64, len(found))
+        rare = kind - len(words.named) + words.kinds + len(words.learned)
+        within = np.where(own >= 0, own, np.where(kind < len(words.named), -1, rare))
+        return kind, within, np.where(own >= 0, own, kind)
 
 
-def before(kind: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """The kinds before each token within its text."""
-    return contexts(kind, np.repeat(np.cumsum(sizes) - sizes, sizes), 0)
+def before(number: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers before each token within its text."""
+    return contexts(number, np.repeat(np.cumsum(sizes) - sizes, sizes), 0)
 
 
 def train(docs: DataFrame, words: Vocabulary) -> Bilinear:
     """The mean of the models that tasks train on their documents, weighted by their tokens."""
-    frequency = words.frequency()
-    begin = Bilinear.untrained(frequency)
-    sent = docs.sparkSession.sparkContext.broadcast(words.named)
-    small = Vocabulary(0, 0, {}, {}, words.kind_total, words.kind_distinct)
+    of_kinds, of_words = words.frequencies()
+    begin = Bilinear.untrained(of_kinds + of_words, words.kind_of())
+    small = replace(words, counts={})
+    sent = docs.sparkSession.sparkContext.broadcast((small, begin.flat()))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        small.named = sent.value
-        reader, random = Reader(small), np.random.default_rng(11)
-        model = Bilinear.from_flat(begin.flat())
-        seen, spread = 0, [np.zeros(p.shape) for p in model.parts]
+        words, values = sent.value
+        reader, random = Reader(words), np.random.default_rng(11)
+        model = Bilinear.from_flat(values.copy(), words.kind_of())
+        of_kinds, of_words = words.frequencies()
+        seen = 0
+        by_kinds, by_words = ([np.zeros(p.shape) for p in model.parts] for _ in range(2))
         for part in slices(batches, "text"):
             flat, sizes, found = reader.read([t or "" for t in part["text"].to_pylist()])
-            kind = reader.kinds(found)[flat]
-            model.train(before(kind, sizes), kind, frequency, spread, random)
+            kind, within, number = (n[flat] for n in reader.numbers(found))
+            earlier, inner = before(number, sizes), within >= 0
+            model.train(earlier, kind, of_kinds, KIND_NOISE, by_kinds, random)
+            model.train(earlier[inner], within[inner], of_words, WORD_NOISE, by_words,
+                        random)
             seen += len(kind)
         if seen:
             values = model.flat().astype(np.float64) * seen
@@ -161,13 +207,12 @@ def train(docs: DataFrame, words: Vocabulary) -> Bilinear:
                 pa.array(np.full(len(values), seen, np.int64))], ["at", "value", "weight"])
 
     parts = (docs.select("text").mapInArrow(run, "at int, value double, weight bigint")
-             .groupBy("at").agg((F.sum("value") / F.sum("weight")).alias("value")).collect())
-    if not parts:
+             .groupBy("at").agg((F.sum("value") / F.sum("weight")).alias("value")).toArrow())
+    if not len(parts):
         return begin
     values = np.empty(len(parts), np.float32)
-    for r in parts:
-        values[r.at] = r.value
-    return Bilinear.from_flat(values)
+    values[parts["at"].to_numpy()] = parts["value"].to_numpy()
+    return Bilinear.from_flat(values, words.kind_of())
 
 
 SCORED = ("n_tokens bigint, known bigint, log_counts double, log_kinds double, "
@@ -177,22 +222,26 @@ SCORED = ("n_tokens bigint, known bigint, log_counts double, log_kinds double, "
 def score_frequent(docs: DataFrame, words: Vocabulary, model: Bilinear,
                    keep: list[str] | None) -> DataFrame:
     """Add the parts of the scores that need no count of a rare word, and the rare words."""
-    sent = docs.sparkSession.sparkContext.broadcast(words)
+    sent = docs.sparkSession.sparkContext.broadcast((words, model.flat()))
 
     def start():
-        words = sent.value
-        reader = Reader(words)
-        # In a kind by ending, a word's share is its count plus one; one more is for new words.
-        share = -np.log10(words.kind_total + words.kind_distinct + 1)
-        share[:len(words.named)] = 0
+        words, values = sent.value
+        reader, model = Reader(words), Bilinear.from_flat(values, words.kind_of())
+        # Among an ending's rarer words, a share is the count plus one; one more is for new words.
+        share = -np.log10(words.rare_total + words.rare_distinct + 1)
+        first_rare = words.kinds + len(words.learned)
 
         def work(texts: list[str]) -> list:
             flat, sizes, found = reader.read(texts)
-            kinds = reader.kinds(found)
+            kinds, within, number = reader.numbers(found)
             count = np.fromiter((words.counts.get(w, -1) for w in found), np.int64, len(found))
             log_count = np.log10(np.maximum(count, 0) + 1)
-            inner = share[kinds] + np.where(kinds < len(words.named), 0, log_count)
-            kind, text = kinds[flat], np.repeat(np.arange(len(texts)), sizes)
+            among_rare = np.where(within >= first_rare,
+                                  share[np.maximum(within - first_rare, 0)] + log_count, 0)
+            text, earlier = np.repeat(np.arange(len(texts)), sizes), before(number[flat], sizes)
+            log_kind = model.log10(earlier, kinds[flat]) + among_rare[flat]
+            inner = np.flatnonzero(within[flat] >= 0)
+            log_kind[inner] += model.log10_within(earlier[inner], within[flat[inner]])
             total = lambda values: np.bincount(text, values, len(texts))
             rare = count[flat] < 0
             pairs, times = np.unique(text[rare] * len(found) + flat[rare], return_counts=True)
@@ -202,7 +251,7 @@ def score_frequent(docs: DataFrame, words: Vocabulary, model: Bilinear,
                  pa.array(times.astype(np.int32))], ["word", "times"])
             offsets = np.searchsorted(in_text, np.arange(len(texts) + 1)).astype(np.int32)
             return [sizes, total(count[flat] > 0).astype(np.int64), total(log_count[flat]),
-                    total(model.log10(before(kind, sizes), kind) + inner[flat]),
+                    total(log_kind),
                     pa.ListArray.from_arrays(pa.array(offsets), held)]
 
         return work
