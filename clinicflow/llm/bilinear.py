@@ -11,6 +11,8 @@ import numpy as np
 #: Earlier words that the next one is predicted from, and numbers that describe a word or kind.
 CONTEXT, WIDTH = 3, 16
 BATCH, RATE = 2048, 0.1
+#: Kinds and words drawn as noise for a batch. Words are many, and each is drawn rarely.
+KIND_NOISE, WORD_NOISE = 24, 96
 #: Rows whose scores for all kinds fit a processor's cache.
 CACHED = 256
 #: Added to all scores, so that small ones do not become subnormal numbers, which are slow.
@@ -22,105 +24,95 @@ class Bilinear:
     sum is multiplied with the vector of each kind, or of each word of a kind."""
 
     def __init__(self, kind_of: np.ndarray, earlier: np.ndarray, by_distance: np.ndarray,
-                 later: np.ndarray, bias: np.ndarray):
-        """``kind_of``: the kind of each word. Kinds come first in all tables, and are their own."""
+                 later: np.ndarray):
+        """``kind_of``: the kind of each word. Kinds come first in all tables, and are their own.
+        The last column of ``later`` is added to the scores."""
         self.kind_of = kind_of
         self.kinds = int(kind_of.max()) + 1
-        self.parts = [np.asarray(p, np.float32) for p in (earlier, by_distance, later, bias)]
+        self.parts = [np.array(p, np.float32) for p in (earlier, by_distance, later)]
 
     @staticmethod
     def untrained(frequency: np.ndarray, kind_of: np.ndarray) -> Bilinear:
         """A model that knows only how frequent each kind and word is."""
         random, n = np.random.default_rng(5), len(frequency)
-        vectors = random.normal(0, 0.3, (2, n, WIDTH))
-        vectors[:, int(kind_of.max()) + 1:] = 0  # words begin as their kinds
-        return Bilinear(kind_of, vectors[0], np.ones((CONTEXT, WIDTH)) / 2, vectors[1], np.log(frequency))
+        earlier, later = random.normal(0, 0.3, (2, n, WIDTH))
+        later[int(kind_of.max()) + 1:] = 0
+        return Bilinear(kind_of, earlier[kind_of], np.ones((CONTEXT, WIDTH)) / 2,
+                        np.column_stack([later, np.log(frequency)]))
 
     def flat(self) -> np.ndarray:
         return np.concatenate([p.ravel() for p in self.parts])
 
     @staticmethod
     def from_flat(values: np.ndarray, kind_of: np.ndarray) -> Bilinear:
-        n = (len(values) - CONTEXT * WIDTH) // (2 * WIDTH + 1)
-        cuts = np.cumsum([n * WIDTH, CONTEXT * WIDTH, n * WIDTH])
-        a, b, c, d = np.split(values, cuts)
-        return Bilinear(kind_of, a.reshape(n, WIDTH), b.reshape(CONTEXT, WIDTH), c.reshape(n, WIDTH), d)
-
-    def earlier(self) -> np.ndarray:
-        """Vectors of earlier words: what their kind means, and what they add to it."""
-        own, k = self.parts[0], self.kinds
-        return np.concatenate([own[:k], own[k:] + own[self.kind_of[k:]]])
+        n = len(kind_of)
+        a, b, c = np.split(values, np.cumsum([n * WIDTH, CONTEXT * WIDTH]))
+        return Bilinear(kind_of, a.reshape(n, WIDTH), b.reshape(CONTEXT, WIDTH), c.reshape(n, WIDTH + 1))
 
     def predicted(self, before: np.ndarray) -> np.ndarray:
-        """The vector that each row of earlier words points to."""
-        earlier, by_distance = self.earlier(), self.parts[1]
-        return sum((earlier * d).take(before[:, c], 0) for c, d in enumerate(by_distance))
-
-    def train(self, before: np.ndarray, kind: np.ndarray, frequency: np.ndarray,
-              noises: int, spread: list[np.ndarray], random: np.random.Generator) -> None:
-        """One pass over rows of earlier words and the kinds (or words) that follow, telling them
-        from ``noises`` others drawn by frequency. ``spread`` holds the squared gradients so far.
-
-        Batches grow with the model, so that updating all of it costs each row the same."""
-        by_distance, later, bias = self.parts[1:]
-        n = len(bias)
-        column = np.arange(WIDTH)
-        chance = np.log(noises * np.maximum(frequency, 1e-30)).astype(np.float32)
-        size = max(BATCH, n)
-
-        def gathered(at: np.ndarray, values: np.ndarray) -> np.ndarray:
-            return np.bincount((at[:, None] * WIDTH + column).ravel(), values.ravel(),
-                               n * WIDTH).reshape(n, WIDTH)
-
-        order = random.permutation(-(-len(kind) // size))
-        for i in order:
-            b, k = before[i * size:(i + 1) * size], kind[i * size:(i + 1) * size]
-            noise = random.choice(n, noises, p=frequency)
-            h = self.predicted(b)
-            aim, others = later.take(k, 0), later[noise]
-            margin = bias - chance
-            true = 1 / (1 + np.exp(np.einsum("tw,tw->t", h, aim) + margin.take(k)))
-            false = -1 / (1 + np.exp(-(h @ others.T + margin[noise])))
-            back = (true[:, None] * aim + false @ others).astype(np.float64)
-            up_later = gathered(k, true[:, None] * h)
-            np.add.at(up_later, noise, false.T @ h)
-            by_context = [gathered(b[:, c], back) for c in range(CONTEXT)]
-            up_earlier = sum(g * d for g, d in zip(by_context, by_distance, strict=True))
-            up_earlier[:self.kinds] += gathered(self.kind_of[self.kinds:],
-                                                up_earlier[self.kinds:])[:self.kinds]
-            earlier = self.earlier()
-            up_distance = np.stack([(g * earlier).sum(0) for g in by_context])
-            up_bias = np.bincount(k, true, n) + np.bincount(noise, false.sum(0), n)
-            for part, up, seen in zip(self.parts, (up_earlier, up_distance, up_later, up_bias),
-                                      spread, strict=True):
-                up = up / len(k)
-                seen += up * up
-                part += (RATE * up / (np.sqrt(seen) + 1e-4)).astype(np.float32)
+        """The vector that each row of earlier words points to, and a one for the last column."""
+        earlier, by_distance = self.parts[:2]
+        h = np.ones((len(before), WIDTH + 1), np.float32)
+        h[:, :WIDTH] = sum(earlier.take(before[:, c], 0) * d for c, d in enumerate(by_distance))
+        return h
+
+    def train(self, before: np.ndarray, kind: np.ndarray, word: np.ndarray,
+              frequencies: tuple[np.ndarray, np.ndarray], spread: list[np.ndarray],
+              random: np.random.Generator) -> None:
+        """One pass over rows of earlier words and the kind and word that follow (-1 where the kind
+        is a single word), telling them from noise drawn by frequency. ``spread`` holds the squared
+        gradients so far."""
+        earlier, by_distance, later = self.parts
+        draws = [(np.cumsum(f), np.log(m * np.maximum(f, 1e-30)).astype(np.float32), m)
+                 for f, m in zip(frequencies, (KIND_NOISE, WORD_NOISE), strict=True)]
+        for i in random.permutation(-(-len(kind) // BATCH)):
+            part = slice(i * BATCH, (i + 1) * BATCH)
+            b, h = before[part], self.predicted(before[part])
+            back = np.zeros_like(h)
+            touched, ups = [], []
+            for aims, (upto, chance, m) in zip((kind[part], word[part]), draws, strict=True):
+                rows = np.flatnonzero(aims >= 0)
+                aims, ours = aims[rows], h[rows]
+                noise = np.searchsorted(upto, random.random(m) * upto[-1], side="right")
+                aim, others = later.take(aims, 0), later[noise]
+                true = 1 / (1 + np.exp(np.einsum("tw,tw->t", ours, aim) - chance[aims]))
+                false = ours @ -others.T
+                false += chance[noise]
+                np.exp(false, out=false)
+                false += 1
+                np.divide(-1, false, out=false)
+                back[rows] += true[:, None] * aim + false @ others
+                touched += [aims, noise]
+                ups += [true[:, None] * ours, false.T @ ours]
+            back = back[:, :WIDTH]
+            up_distance = np.stack([np.einsum("tw,tw->w", earlier.take(c, 0), back) for c in b.T])
+            up_earlier = np.concatenate([back * d for d in by_distance])
+            for table, seen, at, up in zip(
+                    self.parts, spread, (b.T.ravel(), np.arange(CONTEXT), np.concatenate(touched)),
+                    (up_earlier, up_distance, np.concatenate(ups)), strict=True):
+                climb(table, seen, at, up / len(b))
 
     def log10(self, before: np.ndarray, kind: np.ndarray) -> np.ndarray:
         """log10 of each kind's probability among all kinds."""
-        earlier, by_distance = self.earlier(), self.parts[1]
-        later, bias = (p[:self.kinds] for p in self.parts[2:])
-        weights = np.ascontiguousarray(np.column_stack([later, bias + LIFT]).T)
+        weights = self.parts[2][:self.kinds].T.copy()
+        weights[WIDTH] += LIFT
         out = np.empty(len(kind), np.float32)
-        ones = np.ones(len(bias), np.float32)
-        h = np.ones((CACHED, WIDTH + 1), np.float32)
-        scores = np.empty((CACHED, len(bias)), np.float32)
-        tables = [earlier * d for d in by_distance]
+        ones = np.ones(self.kinds, np.float32)
+        scores = np.empty((CACHED, self.kinds), np.float32)
         row = np.arange(CACHED)
+        h = self.predicted(before)
         for i in range(0, len(kind), CACHED):
-            b, k = before[i:i + CACHED], kind[i:i + CACHED]
-            n = len(k)
-            np.sum([t.take(b[:, c], 0) for c, t in enumerate(tables)], 0, out=h[:n, :WIDTH])
-            np.matmul(h, weights, out=scores)
-            own = scores[row[:n], k]
-            np.exp(scores, out=scores)
-            out[i:i + n] = own - np.log(scores[:n] @ ones)
+            k = kind[i:i + CACHED]
+            some = scores[:len(k)]
+            np.matmul(h[i:i + CACHED], weights, out=some)
+            own = some[row[:len(k)], k]
+            np.exp(some, out=some)
+            out[i:i + CACHED] = own - np.log(some @ ones)
         return out / np.float32(np.log(10))
 
     def log10_within(self, before: np.ndarray, word: np.ndarray) -> np.ndarray:
         """log10 of each word's probability among the words of its kind."""
-        later, bias = self.parts[2:]
+        later = self.parts[2]
         order = np.argsort(self.kind_of[word], kind="stable")
         ends = np.searchsorted(self.kind_of[word[order]], np.arange(self.kinds + 1))
         words = self.kinds + np.argsort(self.kind_of[self.kinds:], kind="stable")
@@ -128,15 +120,27 @@ class Bilinear:
         h = self.predicted(before[order])
         out = np.empty(len(word), np.float32)
         for members, first, last in zip(groups, ends, ends[1:]):
-            weights, level = later[members].T, bias[members]
+            weights = later[members].T
             for i in range(first, last, CACHED):
                 at = order[i:min(i + CACHED, last)]
-                scores = h[i:i + len(at)] @ weights + level
+                scores = h[i:i + len(at)] @ weights
                 own = scores[np.arange(len(at)), np.searchsorted(members, word[at])]
-                out[at] = own - np.log(np.exp(scores).sum(1))
+                out[at] = own - np.log(np.exp(scores, out=scores).sum(1))
         return out / np.float32(np.log(10))
 
 
+def climb(table: np.ndarray, spread: np.ndarray, at: np.ndarray, up: np.ndarray) -> None:
+    """Move the rows ``at`` of a table along their gradients, which are summed for each row."""
+    touched = np.bincount(at, minlength=len(table)) > 0
+    width = table.shape[1]
+    cell = (np.cumsum(touched) - 1)[at][:, None] * width + np.arange(width)
+    at = np.flatnonzero(touched)
+    up = np.bincount(cell.ravel(), up.ravel()).reshape(-1, width).astype(np.float32)
+    seen = spread[at] + up * up
+    spread[at] = seen
+    table[at] += RATE * up / (np.sqrt(seen) + np.float32(1e-4))
+
+
 def contexts(kind: np.ndarray, first: np.ndarray, end: int) -> np.ndarray:
     """The ``CONTEXT`` kinds before each position, nearest first. ``first`` gives each position's
     text start; before it stand ``end`` kinds."""

@@ -36,8 +36,6 @@ NAMED, ENDINGS = 127, 64
 #: A word is learned if it occurs at least so many times, and at least once in so many times the
 #: two-thirds power of the corpus. Ten times the corpus has about twice as many such words.
 LEARNED, SPARSE = 20, 126
-#: Kinds and words drawn as noise for a batch. Words are many, and each is drawn rarely.
-KIND_NOISE, WORD_NOISE = 24, 256
 #: Words that make up at least this part of all tokens are frequent, and every task gets their
 #: counts. There can be no more of them than its inverse, and are far fewer in real text.
 FREQUENT = 1 / 1_500_000
@@ -188,17 +186,13 @@ def train(docs: DataFrame, words: Vocabulary) -> Bilinear:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, values = sent.value
         reader, random = Reader(words), np.random.default_rng(11)
-        model = Bilinear.from_flat(values.copy(), words.kind_of())
-        of_kinds, of_words = words.frequencies()
-        seen = 0
-        by_kinds, by_words = ([np.zeros(p.shape) for p in model.parts] for _ in range(2))
+        model = Bilinear.from_flat(values, words.kind_of())
+        frequencies, seen = words.frequencies(), 0
+        spread = [np.zeros_like(p) for p in model.parts]
         for part in slices(batches, "text"):
             flat, sizes, found = reader.read([t or "" for t in part["text"].to_pylist()])
             kind, within, number = (n[flat] for n in reader.numbers(found))
-            earlier, inner = before(number, sizes), within >= 0
-            model.train(earlier, kind, of_kinds, KIND_NOISE, by_kinds, random)
-            model.train(earlier[inner], within[inner], of_words, WORD_NOISE, by_words,
-                        random)
+            model.train(before(number, sizes), kind, within, frequencies, spread, random)
             seen += len(kind)
         if seen:
             values = model.flat().astype(np.float64) * seen
