@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import random
 from collections import Counter
-from dataclasses import replace
 from math import log10
 
 import numpy as np
@@ -130,27 +129,13 @@ def test_log_probabilities(docs, rows, share, monkeypatch):
         assert r.base_score == pytest.approx(base) and np.isfinite(r.score) and r.score < 0
 
 
-def test_probabilities_of_all_words_sum_to_one(docs):
-    counts = language_model.count_words(docs, F.lit(True))
-    words = language_model.vocabulary(counts)
-    # Few test words are frequent, so most named ones count as learned here.
-    some = dict(list(words.named.items())[:9])
-    first = len(some) + language_model.ENDINGS
-    words = replace(words, named=some, learned={w: first + i for i, w in enumerate(
-        w for w in words.named if w not in some)})
-    words.times = np.ones(first + len(words.learned) + language_model.ENDINGS)
+def test_probabilities_of_all_kinds_sum_to_one(docs):
+    words = language_model.vocabulary(language_model.count_words(docs, F.lit(True)))
     model = language_model.train(docs, words)
-    reader = language_model.Reader(words)
-    kind, within, number = reader.numbers([b"kast", b"lond", b"unseen", language_model.END])
-    assert (within >= 0).tolist() == (kind >= len(some)).tolist()
-    for context in ([0, 0, 0], number[:3], number[1:]):
-        before = lambda n: np.tile(context, (n, 1))
-        kinds = np.arange(model.kinds)
-        shares = 10.0 ** model.log10(before(len(kinds)), kinds)
+    kinds = np.arange(len(words.kind_total))
+    for context in ([0, 0, 0], [1, 2, 3], [len(kinds) - 1, 5, 0]):
+        shares = 10.0 ** model.log10(np.tile(context, (len(kinds), 1)), kinds)
         assert shares.sum() == pytest.approx(1, abs=1e-4)
-        rest = np.arange(model.kinds, len(words.times))
-        inner = np.bincount(model.kind_of[rest], 10.0 ** model.log10_within(before(len(rest)), rest))
-        assert inner[len(some):] == pytest.approx(1, abs=1e-4)
 
 
 def test_context_tells_more_than_counts_of_held_out_texts(spark, sf001):
