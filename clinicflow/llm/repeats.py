@@ -118,7 +118,7 @@ def pack_rows(rows: np.ndarray) -> bytes:
     """``PIECES`` rows so that they compress well: IDs as differences, first bytes first."""
     rows = rows.copy()
     rows["doc"] = np.diff(rows["doc"], prepend=0)
-    return rows.view(np.uint8).reshape(len(rows), -1).T.tobytes()
+    return rows.view(np.uint8).reshape(len(rows), PIECES.itemsize).T.tobytes()
 
 
 def unpack_rows(raw: bytes) -> np.ndarray:
@@ -186,14 +186,16 @@ def sorted_pieces(doc: np.ndarray, texts: list[bytes], parts: int, frequent: np.
 
 
 def packed(held: list[tuple], parts: int) -> pa.RecordBatch:
-    """One row for each part with what several ``sorted_pieces`` have for it."""
+    """One row with what several ``sorted_pieces`` have for it, for each part that they have
+    anything for."""
     press = zstandard.ZstdCompressor(level=3).compress
     spans = np.array_split(np.concatenate([h[4] for h in held]), parts)
+    some = np.flatnonzero(sum(np.diff(h[2]) for h in held) + [*map(len, spans)])
     rows = [(press(pack_rows(np.concatenate([h[1][h[2][p]:h[2][p + 1]] for h in held]))),
              press(b"".join(h[0][h[3][p]:h[3][p + 1]].tobytes() for h in held)),
-             spans[p].tobytes()) for p in range(parts)]
+             spans[p].tobytes()) for p in some]
     return pa.RecordBatch.from_arrays(
-        [pa.array(range(parts), pa.int32()), *(pa.array(c, pa.binary()) for c in zip(*rows))],
+        [pa.array(some, pa.int32()), *(pa.array([r[c] for r in rows], pa.binary()) for c in range(3))],
         ["part", "pieces", "texts", "spans"])
 
 

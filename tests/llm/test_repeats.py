@@ -58,6 +58,12 @@ def test_what_is_left_equals_brute_force(spark, rows, part, shard, often, monkey
     assert Counter((r.doc_id, tuple(map(tuple, r.removed)), bytes(r.kept)) for r in got) == left_over(rows)
 
 
+def test_more_parts_than_a_task_has_pieces_for(spark, rows):
+    docs = spark.createDataFrame(rows[:12], "doc_id bigint, text string").repartition(3)
+    got = repeats.find_repeats(docs, part_bytes=5).collect()
+    assert Counter((r.doc_id, tuple(map(tuple, r.removed)), bytes(r.kept)) for r in got) == left_over(rows[:12])
+
+
 def test_nothing_repeats_in_no_documents(spark):
     assert repeats.find_repeats(spark.createDataFrame([], "doc_id bigint, text string")).count() == 0
 
