@@ -6,7 +6,9 @@ import datetime as dt
 from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
+from clinicflow.operators import similar_cases
 from clinicflow.operators.clinical import diagnosis_surges, overlapping_prescriptions
 from clinicflow.operators.research import CROWD, deidentified_visits
 from clinicflow.operators.similar_cases import similar_past_cases
@@ -72,6 +74,24 @@ def test_similar_cases_rank_ties_by_date_and_skip_strangers(spark):
         ("O1", "C2", 1.0), ("O1", "C1", 1.0), ("O1", "C3", 1.0), ("O1", "C4", 0.5)]
 
 
+def test_no_more_than_the_best_pairs_leave_a_block(spark, monkeypatch):
+    when = dt.datetime(2026, 1, 1)
+    cases = [{"consultation_id": f"C{i:02}", "symptoms": "cough " + "abcdefgh"[i % 8] * (i // 8 + 1),
+              "consultation_date": when + dt.timedelta(i), "diagnosis": "x",
+              "consultation_status": "Completed"} for i in range(40)]
+    cases.append({"consultation_id": "O1", "symptoms": "cough", "consultation_status": "Pending"})
+    c = clinic(spark, consultation=cases)
+    past = similar_cases.past_sets(c)
+    spread = past.selectExpr("explode(words) word").groupBy("word").agg(F.count("*").alias("n"))
+    asked = similar_cases.rarest_first(spark.createDataFrame([(["cough"],)], "words array<string>"), spread)
+    block = (similar_cases.past_blocks(past, spread).where("word = 'cough'").crossJoin(asked)
+             .select(F.size(similar_cases.best_of_block())).collect())
+    assert [tuple(r) for r in block] == [(similar_cases.LISTED,)]
+    monkeypatch.setattr(similar_cases, "BLOCK", 7)
+    got = similar_past_cases(c).orderBy("rank").collect()
+    assert [r.case_id for r in got] == ["C39", "C38", "C37", "C36", "C35"]
+
+
 def test_released_visits_hide_patients_in_a_crowd(spark, sf001):
     table = lambda n: pq.read_table(f"{sf001}/{n}.parquet").to_pylist()
     people = {p["patient_id"]: p for p in table("patient")}
